@@ -430,4 +430,39 @@ LEFT JOIN (SELECT user_id, count(*) AS n, avg(stars) AS mean_stars FROM
   ON r.user_id = u.user_id
 LEFT JOIN (SELECT user_id, count(*) AS n FROM tips GROUP BY user_id) t ON t.user_id = u.user_id
 LEFT JOIN (SELECT src, count(*) AS n FROM friend_edges GROUP BY src) f ON f.src = u.user_id"""),
+    # --- streams: the final tables equal these batch statements
+    "stream_dedup_reviews": "SELECT DISTINCT * FROM review",
+    "stream_outlet_rating_upsert": """
+SELECT r.business_id, count(*) AS reviews, avg(r.stars) AS mean_stars
+FROM (SELECT DISTINCT ON (review_id) * FROM review) r
+WHERE r.business_id IN (SELECT business_id FROM business)
+GROUP BY r.business_id""",
+    "stream_review_month_counts": with_star("""
+SELECT lower(b.state) AS state, CAST(year(r.d) AS SMALLINT) AS year, CAST(month(r.d) AS SMALLINT) AS month,
+       count(*) AS reviews
+FROM review_d r JOIN business b ON r.business_id = b.business_id
+WHERE r.d IS NOT NULL AND b.state IS NOT NULL
+GROUP BY 1, 2, 3"""),
+    "stream_ingest_dump": with_dump(
+        "SELECT 'business' AS \"table\", count(*) AS rows FROM dump_business "
+        "UNION ALL SELECT 'users', count(*) FROM dump_users UNION ALL SELECT 'tips', count(*) FROM dump_tips "
+        "UNION ALL SELECT 'review', count(*) FROM dump_review "
+        "UNION ALL SELECT 'broken_lines', count(*) FROM dump_broken"),
+    # --- collections and SQL
+    "export_collections": with_star(
+        "SELECT 'business' AS collection, count(*) AS documents FROM dim_business "
+        "UNION ALL SELECT 'location', count(*) FROM dim_location UNION ALL SELECT 'dates', count(*) FROM dim_date "
+        "UNION ALL SELECT 'user', count(*) FROM dim_user UNION ALL SELECT 'review_fact', count(*) FROM review_fact "
+        "UNION ALL SELECT 'tips_fact', count(*) FROM tips_fact"),
+    "read_exported_facts": with_star("SELECT * FROM review_fact WHERE business_id IN (1, 2, 3)"),
+    "sql_over_tables": with_star("""
+SELECT d.name, l.state, count(*) AS reviews, avg(f.stars) AS mean_stars
+FROM review_fact f
+JOIN dim_business d ON f.business_id = d.business_id
+JOIN dim_location l ON f.location_id = l.location_id
+WHERE d.name = 'Bean & Barrel'
+GROUP BY d.name, l.state"""),
+    "approx_hot_outlets": """
+SELECT business_id, count(*) AS reviews FROM review WHERE business_id IS NOT NULL
+GROUP BY business_id HAVING count(*) > 0.01 * (SELECT count(*) FROM review)""",
 }
