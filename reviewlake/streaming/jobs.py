@@ -32,15 +32,20 @@ def _run(query_builder, store: TableStore) -> None:
     query.awaitTermination()
 
 
-def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table_stream(spark, tables_dir, REVIEW, "review.parquet")
+REVIEW_FILES = "review.parquet"
 
 
-def stream_dedup_reviews(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Each review_id emitted once; the seen ids live in the checkpointed state store."""
+def _reviews(spark: SparkSession, tables_dir: str, file_glob: str = REVIEW_FILES) -> DataFrame:
+    return read_table_stream(spark, tables_dir, REVIEW, file_glob)
+
+
+def stream_dedup_reviews(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                         file_glob: str = REVIEW_FILES) -> DataFrame:
+    """Each review_id emitted once; the seen ids live in the checkpointed state store, so a
+    review delivered again later, or after a restart, is not emitted twice."""
     prefer_rocksdb_state(spark)
     store = TableStore(spark, "stream_dedup_reviews", run_id)
-    unique = _reviews(spark, tables_dir).dropDuplicates(["review_id"])
+    unique = _reviews(spark, tables_dir, file_glob).dropDuplicates(["review_id"])
     _run(unique.writeStream.format("parquet").option("path", store.path("review")).outputMode("append"), store)
     return spark.read.schema(REVIEW).parquet(store.path("review"))
 
