@@ -19,7 +19,7 @@ from reviewlake.plans import approx
 from reviewlake.plans import graph as g
 from reviewlake.plans import quality
 from reviewlake.plans.graph_store import GRAPH_TABLES, Graph
-from reviewlake.plans.ingest import STAGED_OUTPUTS, split_dump, upsert_from_dump
+from reviewlake.plans.ingest import STAGED_OUTPUTS, stage_parsed, upsert_from_dump
 from reviewlake.plans.warehouse import STAR_TABLES, Staged, Star, activity_days, load_staged
 from reviewlake.sources import dump
 from reviewlake.sources.collections import read_collection, write_collection
@@ -177,7 +177,7 @@ def unmatched_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_dump(lines: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     """Write the four staged tables and the quarantined lines; a restart of the same run
     skips what is already written."""
-    return {name: store.write(df, name) for name, df in split_dump(lines).items()}
+    return stage_parsed(lines, store.write)
 
 
 def ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:

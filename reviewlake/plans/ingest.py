@@ -3,6 +3,7 @@ delivery into tables staged earlier."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +14,25 @@ STAGED_OUTPUTS = ("business", "users", "tips", "review")
 
 def split_dump(lines: DataFrame) -> dict[str, DataFrame]:
     """The four staged tables and the quarantined lines of one delivery."""
-    parsed = parse_lines(lines)
+    return split_parsed(parse_lines(lines))
+
+
+def split_parsed(parsed: DataFrame) -> dict[str, DataFrame]:
     out = {kind: extract(parsed, kind) for kind in STAGED_OUTPUTS}
     out["broken_lines"] = broken_lines(parsed)
     return out
 
 
+def stage_parsed(lines: DataFrame, write) -> dict[str, DataFrame]:
+    """Parse the delivery once, keep the parsed rows (memory, spilling to disk) while the five
+    outputs are written with ``write(df, name)``, then release them."""
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: write(df, name) for name, df in split_parsed(parsed).items()}
+    finally:
+        parsed.unpersist()
+
+
 def upsert_from_dump(staged: DataFrame, lines: DataFrame, kind: str, key: str) -> DataFrame:
     """One current row per ``key``: the dump record with the greatest (file, line_no) when the
     dump has the key, else the staged row.
@@ -42,4 +56,4 @@ def upsert_from_dump(staged: DataFrame, lines: DataFrame, kind: str, key: str) -
     return winners.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
-__all__ = ["STAGED_OUTPUTS", "split_dump", "upsert_from_dump", "extract", "broken_lines", "parse_lines"]
+__all__ = ["STAGED_OUTPUTS", "split_dump", "split_parsed", "stage_parsed", "upsert_from_dump", "extract", "broken_lines", "parse_lines"]

@@ -1,7 +1,7 @@
 """Where jobs put what they write.
 
 Every job writes below one shared output root. It is taken, in order, from the
-session setting ``reviewlake.output.dir``, or a ``reviewlake`` folder inside the
+session setting ``spark.reviewlake.output.dir``, or a ``reviewlake`` folder inside the
 session's checkpoint directory (``spark.checkpoint.dir``). On a local master with
 neither set, a fresh temporary folder is used; on a cluster the job refuses to
 guess, because a machine-local folder is not visible to other executors.
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "reviewlake.output.dir"
+OUTPUT_DIR_KEY = "spark.reviewlake.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:

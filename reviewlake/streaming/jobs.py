@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions.dates import valid_day, valid_timestamp
-from reviewlake.plans.ingest import split_dump
+from reviewlake.plans.ingest import stage_parsed
 from reviewlake.schemas import BUSINESS, REVIEW, STAGED
 from reviewlake.sources.tables import TableStore, read_table
 from reviewlake.streaming.sinks import (
@@ -105,10 +105,7 @@ def stream_ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None
     lines = read_table_stream(spark, tables_dir, DUMP_LINES, "dump_lines.parquet")
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for name, df in split_dump(batch).items():
-            write_batch(df, store.path(name), batch_id)
-        batch.unpersist()
+        stage_parsed(batch, lambda df, name: write_batch(df, store.path(name), batch_id))
 
     _run(lines.writeStream.foreachBatch(stage), store)
     schemas = dict(STAGED, broken_lines=DUMP_LINES)

@@ -18,7 +18,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("reviewlake.output.dir", os.path.join(scratch, "out"))
+        .config("spark.reviewlake.output.dir", os.path.join(scratch, "out"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
