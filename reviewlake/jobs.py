@@ -371,6 +371,15 @@ def top_reviewers_agreement(spark: SparkSession, tables_dir: str, business_name:
     return quality.top_reviewers_agreement(star, star.staged.business, graph.review_edges, business_name)
 
 
+def brand_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.brand_rating_trend(shared_star(spark, tables_dir))
+
+
+def listed_vs_computed_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = load_staged(spark, tables_dir)
+    return quality.listed_vs_computed_rating(s.business, s.review)
+
+
 # ---------------------------------------------------------------- questions over the graph
 
 def friendliest_users(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:

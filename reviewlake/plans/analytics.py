@@ -230,3 +230,13 @@ def summary_consistency(star: Star) -> DataFrame:
         totals("business_review_fact", star.business_review_fact))
     return both.withColumn("fact_rows", F.lit(fact_rows.scalar())).select(
         "summary", "summary_reviews", "fact_rows", "groups")
+
+
+def brand_rating_trend(star: Star) -> DataFrame:
+    """Per brand and calendar year of dated review facts: reviews and mean rating, to spot chains
+    whose ratings drift over time."""
+    dated = star.review_fact.join(star.dim_date.select("date_id", "year"), "date_id")
+    per_year = dated.groupBy("business_id", "year").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+    return per_year.join(star.dim_business.select("business_id", "name"), "business_id").select(
+        "business_id", "name", "year", "reviews", "mean_stars")

@@ -99,3 +99,18 @@ def user_activity_profile(users: DataFrame, review: DataFrame, tips: DataFrame,
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("reviews", "tips", "friends")],
         "mean_stars",
     )
+
+
+def listed_vs_computed_rating(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Per outlet: the listed rating and review count beside the ones its staged reviews give
+    (distinct review ids, mean of their non-null stars), and the rating gap."""
+    distinct_reviews = review.select("review_id", "business_id", "stars").dropDuplicates(["review_id"])
+    computed = distinct_reviews.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+    rows = business.select("business_id", F.col("stars").alias("listed_stars"),
+                           F.col("review_count").alias("listed_reviews")).join(computed, "business_id", "left")
+    return rows.select(
+        "business_id", "listed_stars", "listed_reviews",
+        F.coalesce(F.col("reviews"), F.lit(0)).alias("reviews"), "mean_stars",
+        (F.col("mean_stars") - F.col("listed_stars")).alias("rating_gap"),
+    )

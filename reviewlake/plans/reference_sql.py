@@ -465,4 +465,15 @@ GROUP BY d.name, l.state"""),
     "approx_hot_outlets": """
 SELECT business_id, count(*) AS reviews FROM review WHERE business_id IS NOT NULL
 GROUP BY business_id HAVING count(*) > 0.01 * (SELECT count(*) FROM review)""",
+    "brand_rating_trend": with_star("""
+SELECT f.business_id, d.name, dd.year, count(*) AS reviews, avg(f.stars) AS mean_stars
+FROM review_fact f JOIN dim_date dd ON f.date_id = dd.date_id JOIN dim_business d ON f.business_id = d.business_id
+GROUP BY 1, 2, 3"""),
+    "listed_vs_computed_rating": """
+SELECT b.business_id, b.stars AS listed_stars, b.review_count AS listed_reviews, COALESCE(r.n, 0) AS reviews,
+       r.mean_stars, r.mean_stars - b.stars AS rating_gap
+FROM business b LEFT JOIN (
+  SELECT business_id, count(*) AS n, avg(stars) AS mean_stars
+  FROM (SELECT DISTINCT ON (review_id) review_id, business_id, stars FROM review) GROUP BY business_id) r
+ON r.business_id = b.business_id""",
 }
