@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import day_parts, valid_day
 from reviewlake.operators.keys import surrogate_key
+from reviewlake.operators.skew import join_hot_keys_apart
 from reviewlake.sources.tables import TableStore, read_table
 
 
@@ -99,7 +100,8 @@ def _date_keys(dates: DataFrame) -> DataFrame:
 def _fact_rows(rows: DataFrame, outlets: DataFrame, dates: DataFrame) -> DataFrame:
     """Attach brand, location and date ids; rows of unknown or null outlets drop out."""
     with_day = rows.withColumn("_day", valid_day(F.col("date")))
-    keyed = with_day.join(outlets, with_day["business_id"] == outlets["outlet_id"], "inner")
+    # One outlet may draw a large share of all rows: its rows join by broadcast, not by shuffle.
+    keyed = join_hot_keys_apart(with_day, outlets, "business_id", "outlet_id")
     return keyed.join(_date_keys(dates), "_day", "left")
 
 

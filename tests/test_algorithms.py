@@ -130,3 +130,16 @@ def _near_position(values, v, q):
     target = math.ceil(q * n)
     slack = max(1, 0.01 * n)
     return any(x == v and abs((i + 1) - target) <= slack for i, x in enumerate(values))
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from reviewlake.operators.skew import join_hot_keys_apart
+    # One key holds a third of the rows; some keys are null or have no partner.
+    big = [("hot", i) for i in range(300)] + [(f"k{i % 40}", i) for i in range(500)] + [(None, i) for i in range(100)]
+    small = [("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(30)]
+    b = spark.createDataFrame(big, "key string, n long")
+    s = spark.createDataFrame(small, "skey string, label string")
+    got = rows(join_hot_keys_apart(b, s, "key", "skey").select("key", "n", "label"))
+    want = rows(b.join(s, b["key"] == s["skey"]).select("key", "n", "label"))
+    assert sorted(got) == sorted(want)
+    assert len(got) == 300 + 380
