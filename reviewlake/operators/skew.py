@@ -19,9 +19,9 @@ HOT_SHARE = 0.01
 
 
 def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                        share: float = HOT_SHARE) -> DataFrame:
-    """Inner join of ``big`` to ``small`` on ``big[big_key] == small[small_key]``, where
-    ``small_key`` is unique in ``small``. Rows with a null key find no partner and drop out."""
+                        share: float = HOT_SHARE, how: str = "inner") -> DataFrame:
+    """Inner (or ``left_semi``) join of ``big`` to ``small`` on ``big[big_key] == small[small_key]``,
+    where ``small_key`` is unique in ``small``. Rows with a null key find no partner and drop out."""
     total = big.groupBy().agg(F.count(F.lit(1)).alias("n")).scalar()
     counts = big.where(F.col(big_key).isNotNull()).groupBy(F.col(big_key).alias("_hot_key")).agg(
         F.count(F.lit(1)).alias("_rows"))
@@ -29,6 +29,6 @@ def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_ke
     hot_small = small.join(F.broadcast(hot), small[small_key] == hot["_hot_key"], "left_semi")
     big_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hot_key"], "left_semi")
     big_cold = big.join(F.broadcast(hot), big[big_key] == hot["_hot_key"], "left_anti")
-    hot_part = big_hot.join(F.broadcast(hot_small), big_hot[big_key] == hot_small[small_key], "inner")
-    cold_part = big_cold.join(small, big_cold[big_key] == small[small_key], "inner")
+    hot_part = big_hot.join(F.broadcast(hot_small), big_hot[big_key] == hot_small[small_key], how)
+    cold_part = big_cold.join(small, big_cold[big_key] == small[small_key], how)
     return hot_part.unionByName(cold_part)

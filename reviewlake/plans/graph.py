@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import name_contains, split_list
 from reviewlake.operators.graph import both_directions, connected_components, hop_distances
 from reviewlake.operators.relational import top_k, top_k_per_group
+from reviewlake.operators.skew import join_hot_keys_apart
 
 
 def friend_edges(users: DataFrame) -> DataFrame:
@@ -34,13 +35,17 @@ def category_edges(business: DataFrame) -> DataFrame:
 
 
 def review_edges(review: DataFrame, users: DataFrame, business: DataFrame) -> DataFrame:
-    """One row per distinct review (repeated deliveries are identical copies) with known ends."""
-    known = (
-        review.select("user_id", "review_id", "business_id", "stars")
-        .join(users.select("user_id"), "user_id", "left_semi")
-        .join(business.select("business_id"), "business_id", "left_semi")
-    )
-    return known.dropDuplicates(["review_id"]).select("user_id", "review_id", "business_id", "stars")
+    """One row per distinct review (repeated deliveries are identical copies) with known ends.
+
+    Copies are dropped first (combined per task, so a review delivered many times costs one row
+    per task); a busy author or outlet is then checked by broadcast rather than by shuffle.
+    """
+    distinct = review.select("user_id", "review_id", "business_id", "stars").dropDuplicates(["review_id"])
+    by_user = join_hot_keys_apart(distinct, users.select(F.col("user_id").alias("_uid")), "user_id", "_uid",
+                                  how="left_semi")
+    known = join_hot_keys_apart(by_user, business.select(F.col("business_id").alias("_bid")), "business_id",
+                                "_bid", how="left_semi")
+    return known.select("user_id", "review_id", "business_id", "stars")
 
 
 def vertex_tables(users: DataFrame, business: DataFrame, reviews: DataFrame, categories: DataFrame) -> dict:

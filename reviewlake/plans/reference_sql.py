@@ -145,13 +145,13 @@ def _graph_counts() -> str:
 
 def _constraint_checks() -> str:
     parts = []
-    for table in MAX_LENGTHS.keys() | NOT_NULL.keys():
+    for table in sorted(MAX_LENGTHS.keys() | NOT_NULL.keys()):
         for column in NOT_NULL.get(table, []):
             parts.append(f"SELECT '{table}' AS \"table\", '{column}' AS \"column\", 'not_null' AS rule, "
                          f"count(*) FILTER (WHERE {column} IS NULL) AS violations FROM {table}")
         for column, limit in MAX_LENGTHS.get(table, {}).items():
-            parts.append(f"SELECT '{table}', '{column}', 'max_length', "
-                         f"count(*) FILTER (WHERE length({column}) > {limit}) FROM {table}")
+            parts.append(f"SELECT '{table}' AS \"table\", '{column}' AS \"column\", 'max_length' AS rule, "
+                         f"count(*) FILTER (WHERE length({column}) > {limit}) AS violations FROM {table}")
     return "SELECT * FROM (" + "\nUNION ALL ".join(parts) + ") WHERE violations > 0"
 
 
