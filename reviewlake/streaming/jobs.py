@@ -50,12 +50,17 @@ def stream_dedup_reviews(spark: SparkSession, tables_dir: str, run_id: str | Non
     return spark.read.schema(REVIEW).parquet(store.path("review"))
 
 
-def stream_outlet_rating_upsert(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Per outlet: distinct reviews and their mean rating, upserted after every micro-batch."""
+def stream_outlet_rating_upsert(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                                file_glob: str = REVIEW_FILES, reviews_dir: str | None = None) -> DataFrame:
+    """Per outlet: distinct reviews and their mean rating, upserted after every micro-batch.
+
+    Reviews arrive in ``reviews_dir`` (default ``tables_dir``); outlets are the static table.
+    """
     prefer_rocksdb_state(spark)
     store = TableStore(spark, "stream_outlet_rating_upsert", run_id)
     outlets = read_table(spark, tables_dir, "business").select("business_id")
-    reviews = _reviews(spark, tables_dir).dropDuplicates(["review_id"]).join(outlets, "business_id")
+    arriving = _reviews(spark, reviews_dir or tables_dir, file_glob)
+    reviews = arriving.dropDuplicates(["review_id"]).join(outlets, "business_id")
     totals = reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
     folder = store.path("outlet_rating")
@@ -65,12 +70,17 @@ def stream_outlet_rating_upsert(spark: SparkSession, tables_dir: str, run_id: st
     return current_rows(spark, folder, ["business_id"], schema)
 
 
-def stream_review_month_counts(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Running review counts per (lower-cased outlet state, year, month); no row is dropped as late."""
+def stream_review_month_counts(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                               file_glob: str = REVIEW_FILES, reviews_dir: str | None = None) -> DataFrame:
+    """Running review counts per (lower-cased outlet state, year, month); no row is dropped as late.
+
+    Reviews arrive in ``reviews_dir`` (default ``tables_dir``); outlets are the static table.
+    """
     prefer_rocksdb_state(spark)
     store = TableStore(spark, "stream_review_month_counts", run_id)
     outlets = read_table(spark, tables_dir, "business").select("business_id", F.lower("state").alias("state"))
-    dated = _reviews(spark, tables_dir).withColumn("_day", valid_day(F.col("date"))).where("_day IS NOT NULL")
+    arriving = _reviews(spark, reviews_dir or tables_dir, file_glob)
+    dated = arriving.withColumn("_day", valid_day(F.col("date"))).where("_day IS NOT NULL")
     rows = dated.join(outlets, "business_id").where(F.col("state").isNotNull())
     counts = rows.groupBy(
         "state", F.year("_day").cast("smallint").alias("year"), F.month("_day").cast("smallint").alias("month")

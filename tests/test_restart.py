@@ -53,3 +53,43 @@ def test_stream_dedup_remembers_ids_across_restarts(spark, scratch_dir):
     spark.createDataFrame([_review(i) for i in (3, 4, 5, 6)], REVIEW).coalesce(1).write.mode("append").parquet(landing)
     second = stream_jobs.stream_dedup_reviews(spark, landing, run_id=run, file_glob="*.parquet")
     assert sorted(r[0] for r in second.collect()) == [f"r{i}" for i in range(7)]
+
+
+def test_stream_running_totals_survive_a_restart(spark, scratch_dir):
+    # Made-up outlets and reviews for the test, delivered in two files with a restart between them.
+    tables = os.path.join(scratch_dir, "tables")
+    outlets = [("b1", "One", "PA"), ("b2", "Two", "az")]
+    spark.createDataFrame(outlets, "business_id string, name string, state string").write.parquet(
+        os.path.join(tables, "business.parquet"))
+    reviews = os.path.join(tables, "reviews")
+    first = [(f"r{i}", "u1", "b1" if i % 2 else "b2", 4.0, "2020-01-0%d 10:00:00" % (1 + i % 3), "t", 0, 0, 0)
+             for i in range(6)]
+    later = [("r0",) + first[0][1:], ("r9", "u2", "b1", 2.0, "2020-02-01 10:00:00", "t", 0, 0, 0)]
+    spark.createDataFrame(first, REVIEW).coalesce(1).write.parquet(reviews)
+    month_run = TableStore(spark, "stream_review_month_counts").run_id
+    rating_run = TableStore(spark, "stream_outlet_rating_upsert").run_id
+
+    def run_both():
+        months = stream_jobs.stream_review_month_counts(spark, tables, run_id=month_run, file_glob="*.parquet",
+                                                        reviews_dir=reviews)
+        ratings = stream_jobs.stream_outlet_rating_upsert(spark, tables, run_id=rating_run, file_glob="*.parquet",
+                                                          reviews_dir=reviews)
+        return sorted(rows(months)), sorted(rows(ratings))
+
+    months, ratings = run_both()
+    assert months == [("az", 2020, 1, 3), ("pa", 2020, 1, 3)]
+    spark.createDataFrame(later, REVIEW).coalesce(1).write.mode("append").parquet(reviews)
+    months, ratings = run_both()
+    # The repeated review r0 counts again per delivery by month, but once among an outlet's reviews.
+    assert months == [("az", 2020, 1, 4), ("pa", 2020, 1, 3), ("pa", 2020, 2, 1)]
+    assert ratings == [("b1", 4, 3.5), ("b2", 3, 4.0)]
+
+
+def test_full_refresh_twice_gives_identical_tables(spark):
+    folder = data_dir("sf0.001")
+    a, b = TableStore(spark, "full_refresh"), TableStore(spark, "full_refresh")
+    first = rows(jobs.full_refresh(spark, folder, run_id=a.run_id))
+    second = rows(jobs.full_refresh(spark, folder, run_id=b.run_id))
+    assert as_multiset(first) == as_multiset(second)
+    for name in ("review", "dim_business", "review_fact", "friend_edges", "review_edges"):
+        assert as_multiset(rows(a.read(name))) == as_multiset(rows(b.read(name)))
