@@ -32,3 +32,42 @@ def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_ke
     hot_part = big_hot.join(F.broadcast(hot_small), big_hot[big_key] == hot_small[small_key], how)
     cold_part = big_cold.join(small, big_cold[big_key] == small[small_key], how)
     return hot_part.unionByName(cold_part)
+
+
+SALTS = 16
+
+
+def join_salting_hot_keys(left: DataFrame, right: DataFrame, key: str, left_salt_by: str, right_salt_by: str,
+                          share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+    """Inner join on column ``key`` (present on both sides) where neither side is small.
+
+    A key is hot when its rows on both sides together exceed ``share`` of all rows,
+    so at most ``1 / share`` keys are hot and the table naming them can be broadcast.
+    For a hot key the heavier side is spread over ``salts`` tasks by a hash of one of
+    its columns (``left_salt_by`` / ``right_salt_by``) and the lighter side is copied
+    to each of those tasks; the output is the same as the plain join. Cold keys take
+    the plain join.
+    """
+    counts = (
+        left.select(F.col(key), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+        .unionByName(right.select(F.col(key), F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+        .where(F.col(key).isNotNull())
+        .groupBy(key).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    )
+    total = counts.groupBy().agg(F.sum(F.col("_l") + F.col("_r")).alias("n")).scalar()
+    hot = F.broadcast(
+        counts.where((F.col("_l") + F.col("_r")) > F.lit(share) * total)
+        .select(key, (F.col("_l") >= F.col("_r")).alias("_left_heavy"))
+    )
+    copies = F.sequence(F.lit(0), F.lit(salts - 1))
+    spread = {side: F.array(F.pmod(F.xxhash64(F.col(column)), F.lit(salts)))
+              for side, column in (("left", left_salt_by), ("right", right_salt_by))}
+
+    # Each hot row gets one salt on its key's heavier side and every salt on the lighter side.
+    left_hot = left.join(hot, key, "inner").withColumn(
+        "_salt", F.explode(F.when(F.col("_left_heavy"), spread["left"]).otherwise(copies)))
+    right_hot = right.join(hot, key, "inner").withColumn(
+        "_salt", F.explode(F.when(F.col("_left_heavy"), copies).otherwise(spread["right"])))
+    hot_part = left_hot.drop("_left_heavy").join(right_hot.drop("_left_heavy"), [key, "_salt"]).drop("_salt")
+    cold_part = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key)
+    return hot_part.unionByName(cold_part)

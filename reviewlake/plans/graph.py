@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import name_contains, split_list
 from reviewlake.operators.graph import both_directions, connected_components, hop_distances
 from reviewlake.operators.relational import top_k, top_k_per_group
-from reviewlake.operators.skew import join_hot_keys_apart
+from reviewlake.operators.skew import join_hot_keys_apart, join_salting_hot_keys
 
 
 def friend_edges(users: DataFrame) -> DataFrame:
@@ -103,8 +103,10 @@ def friends_liking_all_users(edges: DataFrame, reviews: DataFrame, categories: D
     """Per (user, outlet): distinct friends (either direction) who rated the outlet above 3.5."""
     links = both_directions(edges).select(F.col("a").alias("user_id"), F.col("b").alias("friend_id"))
     liked = _liked_outlets(reviews, categories, term).withColumnRenamed("user_id", "friend_id")
-    # Both sides are distinct, so each joined row is one distinct friend of the pair.
-    return links.join(liked, "friend_id").groupBy("user_id", "business_id").agg(
+    # Both sides are distinct, so each joined row is one distinct friend of the pair; a friend with
+    # many links or many liked outlets is split over several tasks.
+    pairs = join_salting_hot_keys(links, liked, "friend_id", "user_id", "business_id")
+    return pairs.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("friends"))
 
 
@@ -147,7 +149,9 @@ def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     direction, ranked by the number of distinct middle users v."""
     first = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("v"))
     second = edges.select(F.col("src").alias("v"), F.col("dst").alias("other_id"))
-    paths = first.join(second, "v").where(F.col("user_id") != F.col("other_id"))
+    # A much-listed or much-listing middle user v is split over several tasks.
+    paths = join_salting_hot_keys(first, second, "v", "user_id", "other_id").where(
+        F.col("user_id") != F.col("other_id"))
     # Edges are distinct, so each (user, v, other) path is counted once.
     via = paths.groupBy("user_id", "other_id").agg(F.count(F.lit(1)).alias("via"))
     linked = both_directions(edges).select(F.col("a").alias("user_id"), F.col("b").alias("other_id"))

@@ -143,3 +143,18 @@ def test_hot_key_join_equals_plain_join(spark):
     want = rows(b.join(s, b["key"] == s["skey"]).select("key", "n", "label"))
     assert sorted(got) == sorted(want)
     assert len(got) == 300 + 380
+
+
+def test_salted_join_equals_plain_join(spark):
+    from reviewlake.operators.skew import join_salting_hot_keys
+    # Key "h" is heavy on the left, key "r" heavy on the right, "x" on neither; nulls never join.
+    left = [(f"u{i}", "h") for i in range(200)] + [(f"u{i}", "r") for i in range(3)] + \
+           [(f"u{i}", "x") for i in range(5)] + [("u0", None)]
+    right = [("h", f"w{i}") for i in range(4)] + [("r", f"w{i}") for i in range(150)] + [("x", "w0"), (None, "w9")]
+    a = spark.createDataFrame(left, "user_id string, v string")
+    b = spark.createDataFrame(right, "v string, other_id string")
+    got = rows(join_salting_hot_keys(a, b, "v", "user_id", "other_id", share=0.05, salts=4).select(
+        "user_id", "v", "other_id"))
+    want = rows(a.join(b, "v").select("user_id", "v", "other_id"))
+    assert sorted(got) == sorted(want)
+    assert len(got) == 200 * 4 + 3 * 150 + 5
