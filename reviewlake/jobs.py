@@ -20,8 +20,8 @@ from reviewlake.plans import analytics as q
 from reviewlake.plans import approx
 from reviewlake.plans import graph as g
 from reviewlake.plans import quality
-from reviewlake.plans.graph_store import GRAPH_TABLES, Graph
-from reviewlake.plans.ingest import STAGED_OUTPUTS, stage_parsed, upsert_from_dump
+from reviewlake.plans.graph_store import Graph
+from reviewlake.plans.ingest import stage_parsed, upsert_from_dump
 from reviewlake.plans.warehouse import STAR_TABLES, Staged, Star, activity_days, load_staged
 from reviewlake.sources import dump
 from reviewlake.sources.collections import read_collection, write_collection
@@ -514,4 +514,3 @@ def sql_over_tables(spark: SparkSession, tables_dir: str, sql: str = BRAND_REVIE
     return spark.sql(sql, args=args if args is not None else {"name": "Bean & Barrel"})
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["GRAPH_TABLES", "STAGED_OUTPUTS"]

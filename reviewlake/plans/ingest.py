@@ -55,5 +55,3 @@ def upsert_from_dump(staged: DataFrame, lines: DataFrame, kind: str, key: str) -
         F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("_rank")).alias("_row"))
     return winners.select(*[F.col("_row")[c].alias(c) for c in columns])
 
-
-__all__ = ["STAGED_OUTPUTS", "split_dump", "split_parsed", "stage_parsed", "upsert_from_dump", "extract", "broken_lines", "parse_lines"]

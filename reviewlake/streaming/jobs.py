@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from reviewlake.functions.dates import valid_day, valid_timestamp
 from reviewlake.plans.ingest import stage_parsed
-from reviewlake.schemas import BUSINESS, REVIEW, STAGED
+from reviewlake.schemas import REVIEW, STAGED
 from reviewlake.sources.tables import TableStore, read_table
 from reviewlake.streaming.sinks import (
     current_rows, prefer_rocksdb_state, read_batches, read_table_stream, write_batch,
@@ -124,5 +124,3 @@ def stream_ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
-__all__ = ["stream_dedup_reviews", "stream_outlet_rating_upsert", "stream_review_month_counts",
-           "stream_daily_reviews_watermark", "stream_ingest_dump", "BUSINESS"]
