@@ -187,6 +187,12 @@ def ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None = None)
     return _row_counts(spark, stage_dump(_dump_lines(spark, tables_dir), store))
 
 
+def ingest_files(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
+    """Ingest delivered JSON-lines files (a folder or glob) straight from storage; rows per output."""
+    store = TableStore(spark, "ingest_files", run_id)
+    return _row_counts(spark, stage_dump(dump.read_json_lines(spark, path), store))
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Ingest the dump, then rebuild the warehouse and the graph from the freshly staged tables.
 

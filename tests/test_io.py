@@ -39,3 +39,19 @@ def test_collections_read_back_equal_the_tables(spark):
         source = star.table(table)
         back = jobs.read_collection(spark, folders[collection], source.schema)
         assert as_multiset(rows(back)) == as_multiset(rows(source))
+
+
+def test_ingest_files_from_raw_json_lines(spark, scratch_dir):
+    # Made-up delivery for the test: one record of each kind, a check-in and a truncated line.
+    lines = [
+        '{"business_id":"b1","name":"Copper Kettle","state":"PA"}',
+        '{"user_id":"u1","name":"Stephanie"}',
+        '{"business_id":"b1","user_id":"u1","text":"Go early","date":"2019-03-07 09:00:00"}',
+        '{"review_id":"r1","business_id":"b1","user_id":"u2","stars":5.0}',
+        '{"business_id":"b1","date":"2019-03-08 12:00:00"}',
+        '{"review_id":"r2","stars":',
+    ]
+    with open(os.path.join(scratch_dir, "records-0000.json"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    counts = dict(rows(jobs.ingest_files(spark, scratch_dir)))
+    assert counts == {"business": 1, "users": 1, "tips": 1, "review": 1, "broken_lines": 1}
