@@ -1,52 +1,65 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task, so a key holding a third
-of a fact table makes one task read a third of it. Here the hot keys - those
-holding more than ``share`` of the large side's rows - are found with a cheap,
-map-side-combined count. At most ``1 / share`` keys can be hot, and the small
-side has one row per key, so its hot rows form a table of at most ``1 / share``
-rows: that part is broadcast and joined where the large rows already are. The
-remaining rows take the ordinary join, which Spark may still shuffle or
-broadcast by size.
+of a fact table makes one task read a third of it. Both joins here first find
+the hot keys with a cheap, map-side-combined count of the key column: a key is
+hot when it holds more than ``share`` of the rows, so at most ``1 / share`` keys
+are hot and the table naming them is broadcast (a proven size bound). Rows are
+then given a salt: rows of a hot key on its heavier side are spread over
+``salts`` values by a hash, the lighter side's rows of that key are copied once
+per salt, and every other row gets salt 0. One join on (key, salt) follows, so
+each input is scanned once and a hot key's work is split over ``salts`` tasks.
+The result equals the plain join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
+SALTS = 16
+
+
+def _salts(hot: Column, heavy: Column, spread: Column, salts: int) -> Column:
+    """Salt values of one row: one hashed salt on the heavy side, all salts on the light side, else 0."""
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return F.when(hot & heavy, F.array(F.pmod(spread, F.lit(salts)))).when(hot, every).otherwise(F.array(F.lit(0)))
 
 
 def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                        share: float = HOT_SHARE, how: str = "inner") -> DataFrame:
+                        share: float = HOT_SHARE, how: str = "inner", salts: int = SALTS) -> DataFrame:
     """Inner (or ``left_semi``) join of ``big`` to ``small`` on ``big[big_key] == small[small_key]``,
-    where ``small_key`` is unique in ``small``. Rows with a null key find no partner and drop out."""
-    total = big.groupBy().agg(F.count(F.lit(1)).alias("n")).scalar()
-    counts = big.where(F.col(big_key).isNotNull()).groupBy(F.col(big_key).alias("_hot_key")).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(share) * total).select("_hot_key")
-    hot_small = small.join(F.broadcast(hot), small[small_key] == hot["_hot_key"], "left_semi")
-    big_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hot_key"], "left_semi")
-    big_cold = big.join(F.broadcast(hot), big[big_key] == hot["_hot_key"], "left_anti")
-    hot_part = big_hot.join(F.broadcast(hot_small), big_hot[big_key] == hot_small[small_key], how)
-    cold_part = big_cold.join(small, big_cold[big_key] == small[small_key], how)
-    return hot_part.unionByName(cold_part)
-
+    where ``small_key`` is unique in ``small``; rows with a null key find no partner.
 
-SALTS = 16
+    Hot keys are counted on ``big`` only; their ``small`` rows (at most one per hot key) are copied
+    once per salt.
+    """
+    total = big.groupBy().agg(F.count(F.lit(1)).alias("n")).scalar()
+    hot = F.broadcast(
+        big.where(F.col(big_key).isNotNull()).groupBy(F.col(big_key).alias("_hot_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(share) * total)
+        .select("_hot_key", F.lit(True).alias("_hot"))
+    )
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    big_salted = big.join(hot, big[big_key] == hot["_hot_key"], "left").select(
+        *[big[c] for c in big.columns],
+        F.explode(_salts(is_hot, F.lit(True), F.xxhash64(*[big[c] for c in big.columns]), salts)).alias("_salt_b"))
+    small_salted = small.join(hot, small[small_key] == hot["_hot_key"], "left").select(
+        *[small[c] for c in small.columns],
+        F.explode(_salts(is_hot, F.lit(False), F.lit(0), salts)).alias("_salt_s"))
+    cond = (big_salted[big_key] == small_salted[small_key]) & (big_salted["_salt_b"] == small_salted["_salt_s"])
+    return big_salted.join(small_salted, cond, how).drop("_salt_b", "_salt_s")
 
 
 def join_salting_hot_keys(left: DataFrame, right: DataFrame, key: str, left_salt_by: str, right_salt_by: str,
                           share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
     """Inner join on column ``key`` (present on both sides) where neither side is small.
 
-    A key is hot when its rows on both sides together exceed ``share`` of all rows,
-    so at most ``1 / share`` keys are hot and the table naming them can be broadcast.
-    For a hot key the heavier side is spread over ``salts`` tasks by a hash of one of
-    its columns (``left_salt_by`` / ``right_salt_by``) and the lighter side is copied
-    to each of those tasks; the output is the same as the plain join. Cold keys take
-    the plain join.
+    A key is hot when its rows on both sides together exceed ``share`` of all rows. For a hot key
+    the heavier side is spread by a hash of ``left_salt_by`` / ``right_salt_by`` and the lighter
+    side is copied to every salt.
     """
     counts = (
         left.select(F.col(key), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
@@ -57,17 +70,12 @@ def join_salting_hot_keys(left: DataFrame, right: DataFrame, key: str, left_salt
     total = counts.groupBy().agg(F.sum(F.col("_l") + F.col("_r")).alias("n")).scalar()
     hot = F.broadcast(
         counts.where((F.col("_l") + F.col("_r")) > F.lit(share) * total)
-        .select(key, (F.col("_l") >= F.col("_r")).alias("_left_heavy"))
+        .select(key, F.lit(True).alias("_hot"), (F.col("_l") >= F.col("_r")).alias("_left_heavy"))
     )
-    copies = F.sequence(F.lit(0), F.lit(salts - 1))
-    spread = {side: F.array(F.pmod(F.xxhash64(F.col(column)), F.lit(salts)))
-              for side, column in (("left", left_salt_by), ("right", right_salt_by))}
-
-    # Each hot row gets one salt on its key's heavier side and every salt on the lighter side.
-    left_hot = left.join(hot, key, "inner").withColumn(
-        "_salt", F.explode(F.when(F.col("_left_heavy"), spread["left"]).otherwise(copies)))
-    right_hot = right.join(hot, key, "inner").withColumn(
-        "_salt", F.explode(F.when(F.col("_left_heavy"), copies).otherwise(spread["right"])))
-    hot_part = left_hot.drop("_left_heavy").join(right_hot.drop("_left_heavy"), [key, "_salt"]).drop("_salt")
-    cold_part = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key)
-    return hot_part.unionByName(cold_part)
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    left_heavy = F.coalesce(F.col("_left_heavy"), F.lit(False))
+    left_salted = left.join(hot, key, "left").withColumn(
+        "_salt", F.explode(_salts(is_hot, left_heavy, F.xxhash64(left_salt_by), salts))).drop("_hot", "_left_heavy")
+    right_salted = right.join(hot, key, "left").withColumn(
+        "_salt", F.explode(_salts(is_hot, ~left_heavy, F.xxhash64(right_salt_by), salts))).drop("_hot", "_left_heavy")
+    return left_salted.join(right_salted, [key, "_salt"]).drop("_salt")
