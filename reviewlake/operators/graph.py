@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from reviewlake.session import ensure_checkpoint_dir
 
 
-def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct (a, b) with an edge a -> b or b -> a."""
+def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst", distinct: bool = True) -> DataFrame:
+    """(a, b) with an edge a -> b or b -> a; ``distinct=False`` keeps a mutual pair twice, which
+    is enough for membership tests such as anti-joins and saves a shuffle."""
     forward = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     backward = edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    return forward.unionByName(backward).distinct()
+    both = forward.unionByName(backward)
+    return both.distinct() if distinct else both
 
 
 def _neighbours(pairs: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
         F.col("user_id") != F.col("other_id"))
     # Edges are distinct, so each (user, v, other) path is counted once.
     via = paths.groupBy("user_id", "other_id").agg(F.count(F.lit(1)).alias("via"))
-    linked = both_directions(edges).select(F.col("a").alias("user_id"), F.col("b").alias("other_id"))
+    linked = both_directions(edges, distinct=False).select(F.col("a").alias("user_id"), F.col("b").alias("other_id"))
     candidates = via.join(linked, ["user_id", "other_id"], "left_anti")
     ranked = top_k_per_group(candidates, ["user_id"], [F.desc("via"), F.asc("other_id")], k)
     return ranked.select("user_id", "rank", "other_id", "via")
