@@ -16,7 +16,7 @@ from reviewlake.operators.relational import lookup_unwind, nested_lookup
 T = "2019-03-07 10:00:00"
 
 
-def outlet(bid, name, city="Pittsburgh", state="PA", postal="15213", categories="Restaurants"):
+def outlet(bid, name, city="Merriton", state="PA", postal="15010", categories="Restaurants"):
     return dict(business_id=bid, name=name, city=city, state=state, postal_code=postal, categories=categories)
 
 
@@ -27,7 +27,7 @@ def review(rid, uid, bid, stars=5.0, date=T):
 def test_dump_kinds_and_quarantine(spark):
     # Invented records for the test: one of each kind, one check-in, and malformed lines.
     lines = [
-        '{"business_id":"b1","name":"Copper Kettle","city":"Pittsburgh","state":"PA","stars":4.5}',
+        '{"business_id":"b1","name":"Copper Kettle","city":"Merriton","state":"PA","stars":4.5}',
         '{"user_id":"u1","name":"Stephanie","friends":"u2, u3","review_count":2}',
         '{"business_id":"b1","user_id":"u1","compliment_count":0,"text":"Go early","date":"2019-03-07 09:00:00"}',
         '{"review_id":"r1","business_id":"b1","user_id":"u2","stars":5.0,"text":"Great","date":"2019-03-07 19:30:00"}',
@@ -122,7 +122,7 @@ def test_rating_thresholds(spark):
     s = star(spark, business=[outlet("b1", "Four"), outlet("b2", "FourFive", categories="Restaurants")],
              review=[review("r1", "u1", "b1", 4.0), review("r2", "u1", "b2", 4.0), review("r3", "u2", "b2", 5.0)])
     assert [r[0] for r in rows(q.most_reviewed_businesses(s, "restaurant"))] == ["FourFive", "Four"]
-    assert rows(q.top_rated_in_band(s, "Restaurant", "Pittsburgh")) == []
+    assert rows(q.top_rated_in_band(s, "Restaurant", "Merriton")) == []
 
 
 def test_ties_are_stable_under_partitioning(spark):
@@ -134,10 +134,10 @@ def test_ties_are_stable_under_partitioning(spark):
 
 
 def test_one_brand_two_postal_codes(spark):
-    s = star(spark, business=[outlet("b1", "Kettle", postal="15213"), outlet("b2", "Kettle", postal="15001")],
+    s = star(spark, business=[outlet("b1", "Kettle", postal="15010"), outlet("b2", "Kettle", postal="15001")],
              review=[review("r1", "u1", "b1"), review("r2", "u1", "b2")])
     assert len(rows(q.most_reviewed_businesses(s, "restaurant"))) == 2
-    assert rows(q.best_businesses(s, "Restaurant", "Pittsburgh")) == [("Kettle", 5.0, "Pittsburgh", "PA", "15001")]
+    assert rows(q.best_businesses(s, "Restaurant", "Merriton")) == [("Kettle", 5.0, "Merriton", "PA", "15001")]
 
 
 def test_friend_counts_by_name_and_id(spark):
