@@ -61,11 +61,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(
         F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     pairs = pairs.checkpoint()
+    size = pairs.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(pairs)).checkpoint()
-        changed = nxt.exceptAll(pairs).limit(1).count() + pairs.exceptAll(nxt).limit(1).count()
-        pairs = nxt
-        if changed == 0:
+        # Both are sets of pairs: equal sizes and no new pair means nothing changed.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count() == 0
+        pairs, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
