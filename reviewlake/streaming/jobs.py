@@ -109,10 +109,15 @@ def stream_daily_reviews_watermark(spark: SparkSession, tables_dir: str, latenes
     return current_rows(spark, folder, ["day"], schema)
 
 
-def stream_ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Arriving dump lines split into the four staged tables plus quarantined lines, batch by batch."""
+def stream_ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                       file_glob: str = "dump_lines.parquet") -> DataFrame:
+    """Arriving dump lines split into the four staged tables plus quarantined lines, batch by batch.
+
+    Lines arrive as Parquet files of (file, line_no, line) in ``tables_dir``; the checkpoint records
+    which files were processed, so a restart picks up only files not yet staged.
+    """
     store = TableStore(spark, "stream_ingest_dump", run_id)
-    lines = read_table_stream(spark, tables_dir, DUMP_LINES, "dump_lines.parquet")
+    lines = read_table_stream(spark, tables_dir, DUMP_LINES, file_glob)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         stage_parsed(batch, lambda df, name: write_batch(df, store.path(name), batch_id))

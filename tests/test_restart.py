@@ -93,3 +93,19 @@ def test_full_refresh_twice_gives_identical_tables(spark):
     assert as_multiset(first) == as_multiset(second)
     for name in ("review", "dim_business", "review_fact", "friend_edges", "review_edges"):
         assert as_multiset(rows(a.read(name))) == as_multiset(rows(b.read(name)))
+
+
+def test_stream_ingest_neither_loses_nor_repeats_lines(spark, scratch_dir):
+    folder = data_dir("odd")
+    lines = spark.read.parquet(f"{folder}/dump_lines.parquet").orderBy("file", "line_no")
+    total = lines.count()
+    landing = os.path.join(scratch_dir, "landing")
+    first, second = lines.limit(total // 2), lines.subtract(lines.limit(total // 2))
+    first.coalesce(1).write.parquet(landing)
+    run = TableStore(spark, "stream_ingest_dump").run_id
+    stream_jobs.stream_ingest_dump(spark, landing, run_id=run, file_glob="*.parquet")
+    # The second half arrives after a stop; the restarted query reads only the new file.
+    second.coalesce(1).write.mode("append").parquet(landing)
+    resumed = dict(rows(stream_jobs.stream_ingest_dump(spark, landing, run_id=run, file_glob="*.parquet")))
+    whole = dict(rows(jobs.ingest_dump(spark, folder)))
+    assert resumed == whole
