@@ -121,6 +121,11 @@ def with_star(select: str, tables: dict | None = None) -> str:
     return "WITH " + _STAR.substitute(tables or STAGED) + select
 
 
+def with_star_recursive(select: str) -> str:
+    """Like ``with_star``, for a statement whose own CTEs are recursive."""
+    return "WITH RECURSIVE " + _STAR.substitute(STAGED) + select
+
+
 def with_dump(select: str) -> str:
     return "WITH " + _DUMP + "," + select
 
@@ -476,4 +481,11 @@ FROM business b LEFT JOIN (
   SELECT business_id, count(*) AS n, avg(stars) AS mean_stars
   FROM (SELECT DISTINCT ON (review_id) review_id, business_id, stars FROM review) GROUP BY business_id) r
 ON r.business_id = b.business_id""",
+    "friend_components": with_star_recursive(""",
+reach(u, c) AS (
+  SELECT user_id, user_id FROM users
+  UNION
+  SELECT w.b, r.c FROM reach r JOIN both_ways w ON w.a = r.u)
+SELECT u AS user_id, min(c) AS component, count(*) OVER (PARTITION BY min(c)) AS size
+FROM reach GROUP BY u"""),
 }
