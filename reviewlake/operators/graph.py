@@ -25,8 +25,9 @@ def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst", distin
 
 
 def _neighbours(pairs: DataFrame) -> DataFrame:
-    """Undirected pairs -> (u, v) in both directions, without self loops."""
-    return both_directions(pairs, "u", "v").where(F.col("a") != F.col("b")).select(
+    """Distinct pairs held once as (larger, smaller) -> (u, v) in both directions. The two
+    directions cannot collide, so no further de-duplication is needed."""
+    return both_directions(pairs, "u", "v", distinct=False).where(F.col("a") != F.col("b")).select(
         F.col("a").alias("u"), F.col("b").alias("v"))
 
 
