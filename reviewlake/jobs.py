@@ -379,6 +379,11 @@ def brand_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.brand_rating_trend(shared_star(spark, tables_dir))
 
 
+def elite_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = load_staged(spark, tables_dir)
+    return quality.elite_user_activity(s.users, s.review)
+
+
 def listed_vs_computed_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = load_staged(spark, tables_dir)
     return quality.listed_vs_computed_rating(s.business, s.review)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.dates import valid_day
+from reviewlake.functions.text import split_list
 from reviewlake.schemas import MAX_LENGTHS, NOT_NULL
 
 VIOLATION_SCHEMA = "table string, column string, rule string, violations bigint"
@@ -114,3 +116,20 @@ def listed_vs_computed_rating(business: DataFrame, review: DataFrame) -> DataFra
         F.coalesce(F.col("reviews"), F.lit(0)).alias("reviews"), "mean_stars",
         (F.col("mean_stars") - F.col("listed_stars")).alias("rating_gap"),
     )
+
+
+def elite_user_activity(users: DataFrame, review: DataFrame) -> DataFrame:
+    """Per elite year: users listed as elite that year, the distinct reviews they wrote in that year
+    and their mean rating. Elite lists are comma-separated years; other tokens ('None') are ignored."""
+    elite = users.select("user_id", F.explode(split_list(F.col("elite"))).alias("_token")).where(
+        F.col("_token").rlike(r"^\d{4}$")).select("user_id", F.col("_token").cast("smallint").alias("year")).distinct()
+    reviews = review.select("review_id", "user_id", "stars", "date").dropDuplicates(["review_id"]).select(
+        "user_id", F.year(valid_day(F.col("date"))).cast("smallint").alias("year"), "stars").where("year IS NOT NULL")
+    per_user_year = reviews.groupBy("user_id", "year").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_sum"), F.count("stars").alias("_rated"))
+    rows = elite.join(per_user_year, ["user_id", "year"], "left")
+    agg = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("elite_users"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("reviews"),
+        F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"))
+    return agg.select("year", "elite_users", "reviews",
+                      F.when(F.col("_rated") > 0, F.col("_sum") / F.col("_rated")).alias("mean_stars"))

@@ -488,4 +488,15 @@ reach(u, c) AS (
   SELECT w.b, r.c FROM reach r JOIN both_ways w ON w.a = r.u)
 SELECT u AS user_id, min(c) AS component, count(*) OVER (PARTITION BY min(c)) AS size
 FROM reach GROUP BY u"""),
+    "elite_user_activity": with_star("""
+SELECT e.year, count(*) AS elite_users, COALESCE(sum(r.n), 0) AS reviews, sum(r.total) / sum(r.rated) AS mean_stars
+FROM (SELECT DISTINCT user_id, CAST(tok AS SMALLINT) AS year FROM (
+        SELECT user_id, regexp_replace(unnest(string_split(elite, ',')), '^\\s+|\\s+$', '', 'g') AS tok
+        FROM users WHERE elite IS NOT NULL)
+      WHERE regexp_full_match(tok, '\\d{4}')) e
+LEFT JOIN (SELECT user_id, CAST(year(d) AS SMALLINT) AS year, count(*) AS n, sum(stars) AS total,
+                  count(stars) AS rated
+           FROM (SELECT DISTINCT ON (review_id) * FROM review_d) WHERE d IS NOT NULL GROUP BY 1, 2) r
+  ON r.user_id = e.user_id AND r.year = e.year
+GROUP BY e.year"""),
 }
