@@ -13,6 +13,9 @@ def nested_lookup(df: DataFrame, other: DataFrame, local: str, foreign: str, as_
     Keys compare null-safely, as a document lookup does; a miss gives an empty
     array, never null. ``other`` is grouped by its key first, so the join key of
     the (large) left side is unique on the right and no left row is multiplied.
+    The array holds every match, so ``other`` should be a dimension with few rows
+    per key (the plans use it with unique keys); to follow many matches per key,
+    use ``lookup_unwind``, which yields one row per match instead.
     """
     fields = [F.col(c) for c in other.columns]
     grouped = other.groupBy(F.col(foreign).alias("_lk_key")).agg(
