@@ -93,12 +93,16 @@ def stream_review_month_counts(spark: SparkSession, tables_dir: str, run_id: str
 
 
 def stream_daily_reviews_watermark(spark: SparkSession, tables_dir: str, lateness: str = "30 days",
-                                   run_id: str | None = None) -> DataFrame:
+                                   run_id: str | None = None, file_glob: str = REVIEW_FILES) -> DataFrame:
     """Daily review counts by event time; rows older than the watermark (latest time seen minus
-    ``lateness``) are dropped, which bounds the state to the open days."""
+    ``lateness``) are dropped, which bounds the state to the open days.
+
+    Spark compares each row with the watermark of the previous micro-batch, so the limit trails
+    the newest time seen by one micro-batch.
+    """
     prefer_rocksdb_state(spark)
     store = TableStore(spark, "stream_daily_reviews_watermark", run_id)
-    timed = _reviews(spark, tables_dir).withColumn("event_time", valid_timestamp(F.col("date"))).where(
+    timed = _reviews(spark, tables_dir, file_glob).withColumn("event_time", valid_timestamp(F.col("date"))).where(
         "event_time IS NOT NULL")
     daily = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("reviews"))

@@ -109,3 +109,17 @@ def test_stream_ingest_neither_loses_nor_repeats_lines(spark, scratch_dir):
     resumed = dict(rows(stream_jobs.stream_ingest_dump(spark, landing, run_id=run, file_glob="*.parquet")))
     whole = dict(rows(jobs.ingest_dump(spark, folder)))
     assert resumed == whole
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "reviews")
+    early = [(f"a{i}", "u1", "b1", 4.0, f"2020-03-0{1 + i % 2} 10:00:00", "t", 0, 0, 0) for i in range(4)]
+    next_day = [("m1", "u1", "b1", 4.0, "2020-03-03 10:00:00", "t", 0, 0, 0)]
+    # The last delivery: one row two months behind the newest time seen (too late), one within 30 days.
+    late = [("z1", "u1", "b1", 4.0, "2020-01-01 10:00:00", "t", 0, 0, 0),
+            ("z2", "u1", "b1", 4.0, "2020-02-25 10:00:00", "t", 0, 0, 0)]
+    for delivery in (early, next_day, late):
+        spark.createDataFrame(delivery, REVIEW).coalesce(1).write.mode("append").parquet(landing)
+    out = stream_jobs.stream_daily_reviews_watermark(spark, landing, lateness="30 days", file_glob="*.parquet")
+    got = sorted((str(day), n) for day, n in out.collect())
+    assert got == [("2020-02-25", 1), ("2020-03-01", 2), ("2020-03-02", 2), ("2020-03-03", 1)]
