@@ -25,9 +25,11 @@ from reviewlake.operators.skew import join_hot_keys_apart, join_salting_hot_keys
 
 
 def friend_edges(users: DataFrame) -> DataFrame:
+    """Distinct (src, dst) listings whose dst is a known user; a much-listed user is checked by
+    broadcast rather than by shuffling all its listings to one task."""
     listed = users.select(F.col("user_id").alias("src"), F.explode(split_list(F.col("friends"))).alias("dst"))
-    known = users.select(F.col("user_id").alias("dst"))
-    return listed.distinct().join(known, "dst", "left_semi").select("src", "dst")
+    known = users.select(F.col("user_id").alias("_uid"))
+    return join_hot_keys_apart(listed.distinct(), known, "dst", "_uid", how="left_semi").select("src", "dst")
 
 
 def category_edges(business: DataFrame) -> DataFrame:
