@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 
 def write_collection(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").json(path)
+    """Write one collection into a folder of the caller's run; writing again replaces only an
+    unfinished attempt of that same folder."""
+    df.write.mode("overwrite").json(path)
 
 
 def read_collection(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
