@@ -499,4 +499,12 @@ LEFT JOIN (SELECT user_id, CAST(year(d) AS SMALLINT) AS year, count(*) AS n, sum
            FROM (SELECT DISTINCT ON (review_id) * FROM review_d) WHERE d IS NOT NULL GROUP BY 1, 2) r
   ON r.user_id = e.user_id AND r.year = e.year
 GROUP BY e.year"""),
+    "friend_hop_distance": with_star_recursive(""",
+bfs(u, hops) USING KEY (u) AS (
+  SELECT min(user_id), 0 FROM users
+  UNION
+  SELECT w.b, min(r.hops) + 1 FROM bfs r JOIN both_ways w ON w.a = r.u
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs x WHERE x.u = w.b)
+  GROUP BY w.b)
+SELECT u AS user_id, CAST(hops AS BIGINT) AS hops FROM bfs"""),
 }
