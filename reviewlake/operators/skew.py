@@ -28,12 +28,14 @@ def _salts(hot: Column, heavy: Column, spread: Column, salts: int) -> Column:
 
 
 def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                        share: float = HOT_SHARE, how: str = "inner", salts: int = SALTS) -> DataFrame:
+                        share: float = HOT_SHARE, how: str = "inner", salts: int = SALTS,
+                        salt_by: list[str] | None = None) -> DataFrame:
     """Inner (or ``left_semi``) join of ``big`` to ``small`` on ``big[big_key] == small[small_key]``,
     where ``small_key`` is unique in ``small``; rows with a null key find no partner.
 
     Hot keys are counted on ``big`` only; their ``small`` rows (at most one per hot key) are copied
-    once per salt.
+    once per salt. Rows of a hot key are spread by a hash of ``salt_by`` (default: all of ``big``'s
+    columns, so project ``big`` to what the join needs first).
     """
     total = big.groupBy().agg(F.count(F.lit(1)).alias("n")).scalar()
     hot = F.broadcast(
@@ -45,7 +47,8 @@ def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_ke
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     big_salted = big.join(hot, big[big_key] == hot["_hot_key"], "left").select(
         *[big[c] for c in big.columns],
-        F.explode(_salts(is_hot, F.lit(True), F.xxhash64(*[big[c] for c in big.columns]), salts)).alias("_salt_b"))
+        F.explode(_salts(is_hot, F.lit(True), F.xxhash64(*[big[c] for c in (salt_by or big.columns)]),
+                         salts)).alias("_salt_b"))
     small_salted = small.join(hot, small[small_key] == hot["_hot_key"], "left").select(
         *[small[c] for c in small.columns],
         F.explode(_salts(is_hot, F.lit(False), F.lit(0), salts)).alias("_salt_s"))

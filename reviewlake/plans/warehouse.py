@@ -97,23 +97,27 @@ def _date_keys(dates: DataFrame) -> DataFrame:
     )
 
 
-def _fact_rows(rows: DataFrame, outlets: DataFrame, dates: DataFrame) -> DataFrame:
-    """Attach brand, location and date ids; rows of unknown or null outlets drop out."""
-    with_day = rows.withColumn("_day", valid_day(F.col("date")))
-    # One outlet may draw a large share of all rows: its rows join by broadcast, not by shuffle.
+def _fact_rows(rows: DataFrame, outlets: DataFrame, dates: DataFrame, keep: list[str]) -> DataFrame:
+    """Attach brand, location and date ids; rows of unknown or null outlets drop out.
+
+    Only ``keep`` (plus the outlet id and date) is read, so wide text columns a fact
+    does not carry never leave the scan.
+    """
+    with_day = rows.select(*keep, "business_id", valid_day(F.col("date")).alias("_day"))
+    # One outlet may draw a large share of all rows: its rows are spread over several tasks.
     keyed = join_hot_keys_apart(with_day, outlets, "business_id", "outlet_id")
     return keyed.join(_date_keys(dates), "_day", "left")
 
 
 def review_fact(review: DataFrame, outlets: DataFrame, dates: DataFrame) -> DataFrame:
-    return _fact_rows(review, outlets, dates).select(
+    return _fact_rows(review, outlets, dates, ["user_id", "stars"]).select(
         "user_id", F.col("brand_id").alias("business_id"), "location_id",
         F.col("_date_id").alias("date_id"), "stars",
     )
 
 
 def tips_fact(tips: DataFrame, outlets: DataFrame, dates: DataFrame) -> DataFrame:
-    return _fact_rows(tips, outlets, dates).select(
+    return _fact_rows(tips, outlets, dates, ["user_id", "text", "compliment_count"]).select(
         "user_id", F.col("brand_id").alias("business_id"), "location_id",
         F.col("_date_id").alias("date_id"), "text", "compliment_count",
     )

@@ -60,7 +60,8 @@ def stream_outlet_rating_upsert(spark: SparkSession, tables_dir: str, run_id: st
     store = TableStore(spark, "stream_outlet_rating_upsert", run_id)
     outlets = read_table(spark, tables_dir, "business").select("business_id")
     arriving = _reviews(spark, reviews_dir or tables_dir, file_glob)
-    reviews = arriving.dropDuplicates(["review_id"]).join(outlets, "business_id")
+    reviews = arriving.select("review_id", "business_id", "stars").dropDuplicates(["review_id"]).join(
+        outlets, "business_id")
     totals = reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
     folder = store.path("outlet_rating")
@@ -80,7 +81,7 @@ def stream_review_month_counts(spark: SparkSession, tables_dir: str, run_id: str
     store = TableStore(spark, "stream_review_month_counts", run_id)
     outlets = read_table(spark, tables_dir, "business").select("business_id", F.lower("state").alias("state"))
     arriving = _reviews(spark, reviews_dir or tables_dir, file_glob)
-    dated = arriving.withColumn("_day", valid_day(F.col("date"))).where("_day IS NOT NULL")
+    dated = arriving.select("business_id", valid_day(F.col("date")).alias("_day")).where("_day IS NOT NULL")
     rows = dated.join(outlets, "business_id").where(F.col("state").isNotNull())
     counts = rows.groupBy(
         "state", F.year("_day").cast("smallint").alias("year"), F.month("_day").cast("smallint").alias("month")
@@ -102,8 +103,8 @@ def stream_daily_reviews_watermark(spark: SparkSession, tables_dir: str, latenes
     """
     prefer_rocksdb_state(spark)
     store = TableStore(spark, "stream_daily_reviews_watermark", run_id)
-    timed = _reviews(spark, tables_dir, file_glob).withColumn("event_time", valid_timestamp(F.col("date"))).where(
-        "event_time IS NOT NULL")
+    timed = _reviews(spark, tables_dir, file_glob).select(
+        valid_timestamp(F.col("date")).alias("event_time")).where("event_time IS NOT NULL")
     daily = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("reviews"))
     out = daily.select(F.to_date(F.col("window.start")).alias("day"), "reviews")

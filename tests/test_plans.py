@@ -41,3 +41,12 @@ def test_filters_reach_the_scan(spark):
     text = plan(df)
     assert "PushedFilters: [IsNotNull(stars), GreaterThan(stars,3.5), LessThanOrEqual(stars,5.0)]" in text
     assert "ReadSchema: struct<review_id:string,user_id:string,business_id:string,stars:double,date:string>" in text
+
+
+def test_fact_build_reads_only_the_review_columns_it_keeps(spark):
+    from reviewlake.plans import warehouse as w
+    star = jobs.shared_star(spark, data_dir("sf0.001"))
+    text = plan(w.review_fact(star.staged.review, star.outlet_keys, star.dim_date))
+    scans = [line for line in text.splitlines() if "review.parquet" in line or "ReadSchema" in line]
+    assert "text:string" not in " ".join(scans)
+    assert "ReadSchema: struct<user_id:string,business_id:string,stars:double,date:string>" in text
