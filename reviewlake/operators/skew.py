@@ -29,17 +29,22 @@ def _salts(hot: Column, heavy: Column, spread: Column, salts: int) -> Column:
 
 def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                         share: float = HOT_SHARE, how: str = "inner", salts: int = SALTS,
-                        salt_by: list[str] | None = None) -> DataFrame:
+                        salt_by: list[str] | None = None, count_from: DataFrame | None = None) -> DataFrame:
     """Inner (or ``left_semi``) join of ``big`` to ``small`` on ``big[big_key] == small[small_key]``,
     where ``small_key`` is unique in ``small``; rows with a null key find no partner.
 
     Hot keys are counted on ``big`` only; their ``small`` rows (at most one per hot key) are copied
     once per salt. Rows of a hot key are spread by a hash of ``salt_by`` (default: all of ``big``'s
     columns, so project ``big`` to what the join needs first).
+
+    Which keys count as hot only balances the work; the result is the same for any choice. So the
+    keys may be counted on ``count_from`` (a frame with a ``big_key`` column, such as the raw
+    table ``big`` was derived from), which keeps an expensive ``big`` from being computed twice.
     """
-    total = big.groupBy().agg(F.count(F.lit(1)).alias("n")).scalar()
+    source = count_from if count_from is not None else big
+    total = source.groupBy().agg(F.count(F.lit(1)).alias("n")).scalar()
     hot = F.broadcast(
-        big.where(F.col(big_key).isNotNull()).groupBy(F.col(big_key).alias("_hot_key"))
+        source.where(F.col(big_key).isNotNull()).groupBy(F.col(big_key).alias("_hot_key"))
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > F.lit(share) * total)
         .select("_hot_key", F.lit(True).alias("_hot"))

@@ -29,7 +29,8 @@ def friend_edges(users: DataFrame) -> DataFrame:
     broadcast rather than by shuffling all its listings to one task."""
     listed = users.select(F.col("user_id").alias("src"), F.explode(split_list(F.col("friends"))).alias("dst"))
     known = users.select(F.col("user_id").alias("_uid"))
-    return join_hot_keys_apart(listed.distinct(), known, "dst", "_uid", how="left_semi").select("src", "dst")
+    return join_hot_keys_apart(listed.distinct(), known, "dst", "_uid", how="left_semi",
+                               count_from=listed.select("dst")).select("src", "dst")
 
 
 def category_edges(business: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def review_edges(review: DataFrame, users: DataFrame, business: DataFrame) -> Da
     """
     distinct = review.select("user_id", "review_id", "business_id", "stars").dropDuplicates(["review_id"])
     by_user = join_hot_keys_apart(distinct, users.select(F.col("user_id").alias("_uid")), "user_id", "_uid",
-                                  how="left_semi")
+                                  how="left_semi", count_from=review.select("user_id"))
     known = join_hot_keys_apart(by_user, business.select(F.col("business_id").alias("_bid")), "business_id",
-                                "_bid", how="left_semi")
+                                "_bid", how="left_semi", count_from=review.select("business_id"))
     return known.select("user_id", "review_id", "business_id", "stars")
 
 

@@ -105,7 +105,7 @@ def _fact_rows(rows: DataFrame, outlets: DataFrame, dates: DataFrame, keep: list
     """
     with_day = rows.select(*keep, "business_id", valid_day(F.col("date")).alias("_day"))
     # One outlet may draw a large share of all rows: its rows are spread over several tasks.
-    keyed = join_hot_keys_apart(with_day, outlets, "business_id", "outlet_id")
+    keyed = join_hot_keys_apart(with_day, outlets, "business_id", "outlet_id", count_from=rows.select("business_id"))
     return keyed.join(_date_keys(dates), "_day", "left")
 
 

@@ -50,3 +50,11 @@ def test_fact_build_reads_only_the_review_columns_it_keeps(spark):
     scans = [line for line in text.splitlines() if "review.parquet" in line or "ReadSchema" in line]
     assert "text:string" not in " ".join(scans)
     assert "ReadSchema: struct<user_id:string,business_id:string,stars:double,date:string>" in text
+
+
+def test_review_edges_scan_the_review_rows_once(spark):
+    from reviewlake.plans import graph as g
+    star = jobs.shared_star(spark, data_dir("sf0.001"))
+    text = plan(g.review_edges(star.staged.review, star.staged.users, star.staged.business))
+    wide = "ReadSchema: struct<review_id:string,user_id:string,business_id:string,stars:double>"
+    assert text.count(wide) == 1
