@@ -62,16 +62,21 @@ def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_ke
 
 
 def join_salting_hot_keys(left: DataFrame, right: DataFrame, key: str, left_salt_by: str, right_salt_by: str,
-                          share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+                          share: float = HOT_SHARE, salts: int = SALTS, left_count_from: DataFrame | None = None,
+                          right_count_from: DataFrame | None = None) -> DataFrame:
     """Inner join on column ``key`` (present on both sides) where neither side is small.
 
     A key is hot when its rows on both sides together exceed ``share`` of all rows. For a hot key
     the heavier side is spread by a hash of ``left_salt_by`` / ``right_salt_by`` and the lighter
-    side is copied to every salt.
+    side is copied to every salt. As in ``join_hot_keys_apart``, keys may be counted on cheaper
+    frames (``left_count_from`` / ``right_count_from``, each with a ``key`` column) that the two
+    sides were derived from; the result does not depend on it.
     """
+    left_keys = left_count_from if left_count_from is not None else left
+    right_keys = right_count_from if right_count_from is not None else right
     counts = (
-        left.select(F.col(key), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
-        .unionByName(right.select(F.col(key), F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+        left_keys.select(F.col(key), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+        .unionByName(right_keys.select(F.col(key), F.lit(0).alias("_l"), F.lit(1).alias("_r")))
         .where(F.col(key).isNotNull())
         .groupBy(key).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     )

@@ -108,7 +108,10 @@ def friends_liking_all_users(edges: DataFrame, reviews: DataFrame, categories: D
     liked = _liked_outlets(reviews, categories, term).withColumnRenamed("user_id", "friend_id")
     # Both sides are distinct, so each joined row is one distinct friend of the pair; a friend with
     # many links or many liked outlets is split over several tasks.
-    pairs = join_salting_hot_keys(links, liked, "friend_id", "user_id", "business_id")
+    listed_ends = edges.select(F.col("src").alias("friend_id")).unionByName(edges.select(F.col("dst").alias("friend_id")))
+    pairs = join_salting_hot_keys(links, liked, "friend_id", "user_id", "business_id",
+                                  left_count_from=listed_ends,
+                                  right_count_from=reviews.select(F.col("user_id").alias("friend_id")))
     return pairs.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("friends"))
 
