@@ -31,9 +31,10 @@ def test_top_k_is_a_bounded_sort(spark):
     assert "TakeOrderedAndProject" in text
 
 
-def test_per_group_top_k_limits_before_the_shuffle(spark):
-    text = plan(jobs.top_reviewers_per_brand(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in text
+@pytest.mark.parametrize("name", ["top_reviewers_per_brand", "best_businesses_per_city", "friend_suggestions"])
+def test_per_group_top_k_limits_before_the_shuffle(spark, name):
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert text.count("WindowGroupLimit") >= 2
 
 
 def test_filters_reach_the_scan(spark):
