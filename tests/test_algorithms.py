@@ -139,10 +139,14 @@ def test_hot_key_join_equals_plain_join(spark):
     small = [("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(30)]
     b = spark.createDataFrame(big, "key string, n long")
     s = spark.createDataFrame(small, "skey string, label string")
-    got = rows(join_hot_keys_apart(b, s, "key", "skey").select("key", "n", "label"))
+    got = rows(join_hot_keys_apart(b, s, "key", "skey", rows_per_task=40).select("key", "n", "label"))
     want = rows(b.join(s, b["key"] == s["skey"]).select("key", "n", "label"))
     assert sorted(got) == sorted(want)
     assert len(got) == 300 + 380
+    # The same with a salt per row of the hot key, and with no salting at all.
+    for per_task in (1, 10**9):
+        again = rows(join_hot_keys_apart(b, s, "key", "skey", rows_per_task=per_task).select("key", "n", "label"))
+        assert sorted(again) == sorted(want)
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -153,7 +157,7 @@ def test_salted_join_equals_plain_join(spark):
     right = [("h", f"w{i}") for i in range(4)] + [("r", f"w{i}") for i in range(150)] + [("x", "w0"), (None, "w9")]
     a = spark.createDataFrame(left, "user_id string, v string")
     b = spark.createDataFrame(right, "v string, other_id string")
-    got = rows(join_salting_hot_keys(a, b, "v", "user_id", "other_id", share=0.05, salts=4).select(
+    got = rows(join_salting_hot_keys(a, b, "v", "user_id", "other_id", share=0.05, rows_per_task=30).select(
         "user_id", "v", "other_id"))
     want = rows(a.join(b, "v").select("user_id", "v", "other_id"))
     assert sorted(got) == sorted(want)
