@@ -89,9 +89,12 @@ def friends_liking(users: DataFrame, business: DataFrame, edges: DataFrame, revi
                    k: int = 15) -> DataFrame:
     """(user name, friend name, outlet name) triples: outlets of a category that a friend (either
     direction) of a user with that name (ignoring case) rated above 3.5."""
-    me = users.where(F.lower("name") == user_name.lower()).select(F.col("user_id").alias("a"),
+    me = users.where(F.lower("name") == user_name.lower()).select(F.col("user_id").alias("me_id"),
                                                                      F.col("name").alias("user_name"))
-    links = both_directions(edges).join(me, "a").select("user_name", F.col("b").alias("user_id")).distinct()
+    # Only edges touching a matching user are followed, so the whole edge table is never de-duplicated.
+    outgoing = edges.join(me, edges["src"] == me["me_id"]).select("user_name", F.col("dst").alias("user_id"))
+    incoming = edges.join(me, edges["dst"] == me["me_id"]).select("user_name", F.col("src").alias("user_id"))
+    links = outgoing.unionByName(incoming).distinct()
     liked = _liked_outlets(reviews, categories, term).join(
         business.select("business_id", F.col("name").alias("business_name")), "business_id"
     ).select("user_id", "business_name").distinct()
