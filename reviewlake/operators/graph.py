@@ -88,7 +88,8 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    nbrs = both_directions(edges).checkpoint()
+    # Duplicate pairs only repeat a neighbour, which the per-level distinct removes.
+    nbrs = both_directions(edges, distinct=False).checkpoint()
     reached = spark.createDataFrame([(source, 0)], "id string, hops long")
     frontier = reached
     for level in range(1, max_rounds + 1):
