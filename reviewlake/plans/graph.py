@@ -63,9 +63,11 @@ def vertex_tables(users: DataFrame, business: DataFrame, reviews: DataFrame, cat
 def friendliest_users(users: DataFrame, edges: DataFrame, k: int = 25, by: str = "name") -> DataFrame:
     """Outgoing FRIENDS edges per user name (namesakes summed) or per user id; an edge counts
     when its friend has a name."""
-    src = users.select(F.col("user_id").alias("src"), "name")
-    dst = users.select(F.col("user_id").alias("dst"), F.col("name").alias("friend_name"))
-    named = edges.join(src, "src").join(dst, "dst")
+    src = users.select(F.col("user_id").alias("_src_id"), "name")
+    dst = users.select(F.col("user_id").alias("_dst_id"), F.col("name").alias("friend_name"))
+    # A user listing thousands of friends, or listed by thousands, is salted rather than sent to one task.
+    named = join_hot_keys_apart(edges.select("src", "dst"), src, "src", "_src_id", count_from=edges.select("src"))
+    named = join_hot_keys_apart(named, dst, "dst", "_dst_id", count_from=edges.select("dst"))
     if by == "name":
         counts = named.groupBy("name").agg(F.count("friend_name").alias("number_of_friends"))
         return top_k(counts, [F.desc("number_of_friends"), F.asc_nulls_first("name")], k)
