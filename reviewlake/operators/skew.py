@@ -39,8 +39,10 @@ def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_ke
                         share: float = HOT_SHARE, how: str = "inner", rows_per_task: int = ROWS_PER_TASK,
                         max_salts: int = MAX_SALTS, salt_by: list[str] | None = None,
                         count_from: DataFrame | None = None) -> DataFrame:
-    """Inner (or ``left_semi``) join of ``big`` to ``small`` on ``big[big_key] == small[small_key]``,
-    where ``small_key`` is unique in ``small``; rows with a null key find no partner.
+    """Inner, ``left`` or ``left_semi`` join of ``big`` to ``small`` on ``big[big_key] ==
+    small[small_key]``, where ``small_key`` is unique in ``small``; a null key finds no partner.
+    Each ``big`` row carries one salt and meets at most one copy of its partner, so a left join
+    keeps every ``big`` row exactly once.
 
     Hot keys are counted on ``big`` only; their ``small`` rows (at most one per hot key) are copied
     once per salt, so at most ``max_salts / share`` copies exist. Rows of a hot key are spread by a

@@ -62,19 +62,23 @@ def vertex_tables(users: DataFrame, business: DataFrame, reviews: DataFrame, cat
 
 def friendliest_users(users: DataFrame, edges: DataFrame, k: int = 25, by: str = "name") -> DataFrame:
     """Outgoing FRIENDS edges per user name (namesakes summed) or per user id; an edge counts
-    when its friend has a name."""
-    src = users.select(F.col("user_id").alias("_src_id"), "name")
-    dst = users.select(F.col("user_id").alias("_dst_id"), F.col("name").alias("friend_name"))
-    # A user listing thousands of friends, or listed by thousands, is salted rather than sent to one task.
-    named = join_hot_keys_apart(edges.select("src", "dst"), src, "src", "_src_id", count_from=edges.select("src"))
-    named = join_hot_keys_apart(named, dst, "dst", "_dst_id", count_from=edges.select("dst"))
+    when its friend has a name.
+
+    Edges are counted per source user before any name is attached, so a user listing thousands
+    of friends becomes one partial count per task; a much-listed friend is salted in the one
+    join that looks at friends' names.
+    """
+    named_friends = users.where(F.col("name").isNotNull()).select(
+        F.col("user_id").alias("_dst_id"), F.lit(1).alias("_named"))
+    flagged = join_hot_keys_apart(edges.select("src", "dst"), named_friends, "dst", "_dst_id", how="left",
+                                  count_from=edges.select("dst"))
+    per_user = flagged.groupBy("src").agg(F.count("_named").alias("number_of_friends"))
+    named = per_user.join(users.select(F.col("user_id").alias("src"), "name"), "src")
     if by == "name":
-        counts = named.groupBy("name").agg(F.count("friend_name").alias("number_of_friends"))
+        counts = named.groupBy("name").agg(F.sum("number_of_friends").cast("long").alias("number_of_friends"))
         return top_k(counts, [F.desc("number_of_friends"), F.asc_nulls_first("name")], k)
-    counts = named.groupBy(F.col("src").alias("user_id"), "name").agg(
-        F.count("friend_name").alias("number_of_friends"))
-    return top_k(counts, [F.desc("number_of_friends"), F.asc("user_id")], k).select(
-        "user_id", "name", "number_of_friends")
+    return top_k(named.withColumnRenamed("src", "user_id"), [F.desc("number_of_friends"), F.asc("user_id")],
+                 k).select("user_id", "name", "number_of_friends")
 
 
 def _liked_outlets(reviews: DataFrame, categories: DataFrame, term: str) -> DataFrame:

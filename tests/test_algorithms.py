@@ -143,6 +143,9 @@ def test_hot_key_join_equals_plain_join(spark):
     want = rows(b.join(s, b["key"] == s["skey"]).select("key", "n", "label"))
     assert sorted(got) == sorted(want)
     assert len(got) == 300 + 380
+    left = rows(join_hot_keys_apart(b, s, "key", "skey", how="left", rows_per_task=40).select("key", "n", "label"))
+    assert sorted(left, key=str) == sorted(rows(b.join(s, b["key"] == s["skey"], "left").select("key", "n", "label")),
+                                           key=str)
     # The same with a salt per row of the hot key, and with no salting at all.
     for per_task in (1, 10**9):
         again = rows(join_hot_keys_apart(b, s, "key", "skey", rows_per_task=per_task).select("key", "n", "label"))
