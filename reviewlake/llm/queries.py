@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import packing, token_store
+from reviewlake.llm import (
+    decontaminate,
+    language,
+    near_dedup,
+    packing,
+    pii,
+    token_store,
+    toxicity,
+    vector_search,
+    warc,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +30,45 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, length and checksum of each document's ids, from the binary files they were written to."""
     return token_store.store_and_read(_table(spark, tables_dir, "documents"), with_ids=False)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives say of each page: size, digest, and whether it repeats an earlier page's payload."""
+    records = warc.archive_and_read(_table(spark, tables_dir, "pages"), with_payload=False)
+    return records.select(
+        F.expr("try_cast(substring_index(record_id, ':', -1) AS long)").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.expr("try_cast(substring_index(refers_to, ':', -1) AS long)").alias("refers_to"), "target_uri")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of each document and its share, learned from four fifths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.learn_languages(docs.where(~language.held_out()))
+    return language.identify(docs, model).withColumn("held_out", language.held_out()).select(
+        "doc_id", "held_out", "lang_pred", "score", "shares")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place where a document holds a benchmark passage."""
+    return decontaminate.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return pii.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_dedup.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in each document."""
+    docs = _table(spark, tables_dir, "documents")
+    return toxicity.severity(docs, toxicity.learn_severity(docs, _table(spark, tables_dir, "labels")))

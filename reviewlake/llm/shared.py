@@ -48,7 +48,7 @@ class ShardWriter:
     def write(self, data: bytes) -> None:
         if self._out is None:
             self.name = f"{self._stem}-{self.number:04d}{self._suffix}"
-            self._out, self._size = self._fs.open_output_stream(f"{self._path}/{self.name}"), 0
+            self._out, self._size = self._fs.open_output_stream(f"{self._path}/{self.name}", compression=None), 0
         self._out.write(data)
         self._size += len(data)
 
