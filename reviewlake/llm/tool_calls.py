@@ -67,7 +67,7 @@ def _depths(calls: DataFrame) -> DataFrame:
     # A call that builds on an unknown one starts a chain.
     there = known.select("conv_id", F.col("call_id").alias("parent"), F.lit(True).alias("there"))
     jumps = written(known.join(there, ["conv_id", "parent"], "left").select(
-        *keys, F.when("there", F.col("parent")).alias("parent"), F.when("there", 1).otherwise(0).cast("long").alias("depth")), "call-chains")
+        *keys, F.when(F.col("there"), F.col("parent")).alias("parent"), F.when(F.col("there"), 1).otherwise(0).cast("long").alias("depth")), "call-chains")
     most, length = jumps.count(), 1
     while length <= most and jumps.where("parent IS NOT NULL").take(1):
         ahead = jumps.select("conv_id", F.col("call_id").alias("parent"), F.col("parent").alias("next"), F.col("depth").alias("more"))

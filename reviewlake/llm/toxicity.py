@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reviewlake.llm.shared import written
 
 #: Labelled documents that the model is fitted on, at most, and features that get a weight.
-SAMPLE_ROWS, MAX_FEATURES = 12_000, 20_000
+SAMPLE_ROWS, MAX_FEATURES = 20_000, 20_000
 #: A feature counts if its log odds ratio is so many standard errors above 0.
 EVIDENCE = 3.5
 STEMS = (4, 5, 6)
@@ -99,7 +99,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             yield pd.DataFrame({"toxic": batch["toxic"], "features": [sorted(features(t)) for t in batch["text"]]})
 
     # sample_rows bounds the broadcast side.
-    texts = docs.where(F.col("text").isNotNull()).join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select("toxic", "text")
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select(picked["toxic"], "text")
     # Copies of a text would make its rare words look like evidence.
     sample = written(texts.mapInPandas(extract, "toxic int, features array<string>").dropDuplicates(["features"]), "toxicity-sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}

@@ -30,7 +30,7 @@ def test_all_scores(spark, monkeypatch, shard):
     chance = np.random.default_rng(2)
     rows = [(i, chance.normal(size=6).tolist(), "x") for i in range(900)]
     rows += [(i, [0.5, -0.5, 0.1, 0.0, 0.0, 0.9], "x") for i in range(900, 1300)]  # ties
-    rows += [(2000, None, "x"), (2100, [1.0, None, 0, 0, 0, 0], "x"), (2200, [math.nan] * 6, "x"), (2300, [math.inf] * 6, "x"),
+    rows += [(2000, None, "x"), (2100, [1.0, None, 0.0, 0.0, 0.0, 0.0], "x"), (2200, [math.nan] * 6, "x"), (2300, [math.inf] * 6, "x"),
              (None, [1.0] * 6, "x"), (2400, [1.0, 2.0], "x"), (2401, [3.0, 2.0], "x"), (2500, [], "x")]
     got = vector_search.nearest(spark.createDataFrame(rows, ROWS), F.col("vec_id") % 100 == 0)
     assert {tuple(r) for r in got.select("query_id", "rank", "vec_id", "score").collect()} == brute_force(rows)
