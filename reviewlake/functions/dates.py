@@ -19,9 +19,9 @@ def valid_day(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_SHAPE), F.try_to_date(text, TIMESTAMP_FORMAT))
 
 
-def valid_timestamp(text: Column) -> Column:
-    """Timestamp of a valid ``yyyy-MM-dd HH:mm:ss`` text (no zone), else null."""
-    return F.when(text.rlike(TIMESTAMP_SHAPE), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
+def valid_time(text: Column) -> Column:
+    """Calendar time, without a zone, of a valid ``yyyy-MM-dd HH:mm:ss`` text, else null."""
+    return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def day_parts(day: Column) -> tuple[Column, Column, Column]:

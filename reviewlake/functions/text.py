@@ -29,8 +29,8 @@ def split_list(text: Column) -> Column:
 
 
 def category_like(categories: Column, term: str) -> Column:
-    """lower(categories) LIKE '%' || lower(term) || '%'; null never matches."""
-    return F.lower(categories).like("%" + term.lower() + "%")
+    """lower(categories) LIKE '%' || lower(term) || '%'; null never matches, and a backslash is a plain character."""
+    return F.lower(categories).like("%" + term.lower().replace("\\", "\\\\") + "%")
 
 
 def category_regex(categories: Column, pattern: str) -> Column:

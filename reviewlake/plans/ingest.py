@@ -3,7 +3,6 @@ delivery into tables staged earlier."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,34 +23,30 @@ def split_parsed(parsed: DataFrame) -> dict[str, DataFrame]:
 
 
 def stage_parsed(lines: DataFrame, write) -> dict[str, DataFrame]:
-    """Parse the delivery once, keep the parsed rows (memory, spilling to disk) while the five
-    outputs are written with ``write(df, name)``, then release them."""
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return {name: write(df, name) for name, df in split_parsed(parsed).items()}
-    finally:
-        parsed.unpersist()
+    """Write the five outputs of a delivery with ``write(df, name)``, which returns the stored table.
+
+    The delivery is parsed once: its decoded rows are written as a table of their own first, with the
+    raw text of quarantined lines only.
+    """
+    slim = parse_lines(lines).withColumn("line", F.when(~F.col("is_object"), F.col("line")))
+    parsed = write(slim, "parsed_lines")
+    return {name: write(df, name) for name, df in split_parsed(parsed).items()}
 
 
 def upsert_from_dump(staged: DataFrame, lines: DataFrame, kind: str, key: str) -> DataFrame:
     """One current row per ``key``: the dump record with the greatest (file, line_no) when the
     dump has the key, else the staged row.
 
-    One shuffle on ``key``: every candidate carries its precedence (dump over staged, then
-    later lines) and ``max_by`` keeps the winner, so no group is ever sorted or collected.
+    The winner is picked among the dump's rows and among the few staged rows that share a key.
+    All other staged rows are only tested for a newer version, by hash, and never sorted.
     """
     columns = KIND_COLUMNS[kind]
-    parsed = parse_lines(lines)
-    from_dump = parsed.where(kind_test(kind)).select(
-        *[F.col("rec")[c].alias(c) for c in columns],
-        F.struct(F.lit(1).alias("p"), F.col("file"), F.col("line_no")).alias("_rank"),
-    )
-    from_staged = staged.select(
-        *columns,
-        F.struct(F.lit(0).alias("p"), F.lit(None).cast("string").alias("file"),
-                 F.lit(None).cast("long").alias("line_no")).alias("_rank"),
-    )
-    winners = from_dump.unionByName(from_staged).groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("_rank")).alias("_row"))
-    return winners.select(*[F.col("_row")[c].alias(c) for c in columns])
-
+    row = F.struct(*columns).alias("_row")
+    delivered = parse_lines(lines).where(kind_test(kind)).select("rec.*", "file", "line_no")
+    newest = delivered.groupBy(key).agg(F.max_by(row, F.struct("file", "line_no")).alias("_row"))
+    repeated = staged.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+    copies = staged.join(repeated.hint("shuffle_hash"), key, "left_semi").join(newest.select(key), key, "left_anti")
+    one_copy = copies.groupBy(key).agg(F.min(row).alias("_row"))
+    settled = newest.select(key).unionByName(repeated)
+    rest = staged.join(settled.hint("shuffle_hash"), key, "left_anti").select(*columns)
+    return rest.unionByName(newest.unionByName(one_copy).select("_row.*"))

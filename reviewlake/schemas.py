@@ -31,11 +31,16 @@ REVIEW = _struct(
     ("text", S), ("useful", L), ("funny", L), ("cool", L),
 )
 
+#: Reviews as daily deliveries bring them.
+FEED = _struct(
+    ("review_id", S), ("delivery", S), ("user_id", S), ("business_id", S), ("stars", D), ("date", S),
+)
+
 STAGED = {"business": BUSINESS, "users": USERS, "tips": TIPS, "review": REVIEW}
 
 
-def dump_record_schema() -> T.StructType:
-    """Union of the four record kinds: every field of every kind, read by name."""
+def dump_record_fields() -> T.StructType:
+    """Union of the four record kinds: every field of every kind, by name."""
     fields: dict[str, T.DataType] = {}
     for schema in STAGED.values():
         for field in schema.fields:

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.session import ensure_checkpoint_dir
-from reviewlake.schemas import BUSINESS, REVIEW, TIPS, USERS, dump_record_schema
+from reviewlake.schemas import BUSINESS, REVIEW, TIPS, USERS, dump_record_fields
 
 KIND_COLUMNS = {
     "business": [f.name for f in BUSINESS.fields],
@@ -31,33 +32,47 @@ KIND_COLUMNS = {
 }
 
 
+#: JSON as its standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_single_object(line: Column) -> Column:
     """True when the whole text is exactly one JSON object.
 
-    Spark's JSON readers stop after the first complete value, so besides parsing
-    the object the text must start with '{', end with '}', and read as exactly
-    one element when wrapped as the first item of a two-item array: text after
-    the object then makes the wrapped array invalid or longer.
+    Spark's JSON reader stops after the first complete value. So the text must also read as an
+    object when it stands as the only item of an array and as the value of a field: text before
+    or after the object breaks one of them.
     """
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    wrapped = F.concat(F.lit("["), line, F.lit(",0]"))
+    fields = "map<string,string>"
     return (
-        F.coalesce(
-            bare.startswith("{") & bare.endswith("}")
-            & F.json_object_keys(line).isNotNull()
-            & (F.json_array_length(wrapped) == 2),
-            F.lit(False),
-        )
+        F.from_json(line, fields, STRICT).isNotNull()
+        & F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{fields}>", STRICT).isNotNull()
+        & F.from_json(F.concat(F.lit('{"a":'), line, F.lit("}")), f"map<string,{fields}>", STRICT).isNotNull()
     )
 
 
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A field's text as its declared type; numbers may be given as text, and whole ones as 3.0."""
+    if kind == T.StringType():
+        return value
+    number = value.try_cast("double")
+    if kind == T.DoubleType():
+        return number
+    return F.coalesce(value.try_cast("long"), F.when(number == F.floor(number), number.try_cast("long")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """(file, line_no, line) -> the same plus ``is_object`` and the decoded ``rec`` struct."""
-    return lines.select(
-        "file", "line_no", "line",
-        is_single_object(F.col("line")).alias("is_object"),
-        F.from_json("line", dump_record_schema()).alias("rec"),
-    )
+    """(file, line_no, line) -> the same plus ``is_object`` and the decoded ``rec`` struct.
+
+    ``rec`` is null for lines that aren't one object.
+    """
+    fields = dump_record_fields().fields
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    decoded = lines.select(
+        "file", "line_no", "line", F.coalesce(is_single_object(F.col("line")), F.lit(False)).alias("is_object"),
+        F.from_json("line", texts, STRICT).alias("_texts"))
+    record = F.struct(*(_typed(F.col("_texts")[f.name], f.dataType).alias(f.name) for f in fields))
+    return decoded.select("file", "line_no", "line", "is_object", F.when(F.col("is_object"), record).alias("rec"))
 
 
 def kind_test(kind: str) -> Column:
