@@ -13,6 +13,9 @@ always take the tables of the run they were handed.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.session import new_run_id, output_root
@@ -22,11 +25,43 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path``, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    fs, found = _located(spark, path)
+    return fs.exists(found)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, found = _located(spark, path)
+    return fs.exists(found) and fs.getFileStatus(found).isFile()
+
+
+def complete_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers n of the folders ``batch=<n>`` in ``folder`` whose write was committed."""
+    fs, found = _located(spark, f"{folder}/batch=*/_SUCCESS")
+    return [int(status.getPath().getParent().getName().removeprefix("batch=")) for status in fs.globStatus(found) or ()]
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself wrote."""
+    fs, found = _located(spark, folder)
+    fs.delete(found, True)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
+    """Short text that changes when a file of these tables is added, removed or replaced."""
+    seen = []
+    for name in names:
+        fs, found = _located(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+        files = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(found))
+        # Reading a file may change its time of access.
+        seen.append(re.sub(r"access_time=\d+", "", files))
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:20]
 
 
 class TableStore:
@@ -41,6 +76,15 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def bind(self, fingerprint: str) -> TableStore:
+        """Tie this run to its input, so that it can't be resumed on another."""
+        fs, mark = _located(self.spark, f"{self.folder}/_input={fingerprint}")
+        others = fs.globStatus(_located(self.spark, f"{self.folder}/_input=*")[1]) or ()
+        if any(o.getPath().getName() != mark.getName() for o in others):
+            raise ValueError(f"run {self.run_id} of {self.job} was started on other input; start a new run")
+        fs.mkdirs(mark)
+        return self
+
     def is_written(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name) + "/_SUCCESS")
 
