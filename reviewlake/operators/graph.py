@@ -1,17 +1,20 @@
 """Graph operators over edge DataFrames ``(src, dst)``: both directions, connected
 components and breadth-first distances.
 
-The iterative operators run a bounded number of DataFrame rounds; each round's
-result is checkpointed to the session's (shared) checkpoint directory, which
-keeps the lineage short and lets a lost executor recompute from the last round
-instead of from the start.
+The iterative operators run DataFrame rounds until nothing changes; each round's
+result is stored in the session's (shared) checkpoint directory, which keeps the
+lineage short and lets a lost executor recompute from the last round instead of
+from the start.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.skew import join_hot_keys_apart
 from reviewlake.session import ensure_checkpoint_dir
 
 
@@ -31,11 +34,17 @@ def _neighbours(pairs: DataFrame) -> DataFrame:
         F.col("a").alias("u"), F.col("b").alias("v"))
 
 
+def _with_smallest(pairs: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Attach ``m`` to each pair's ``u``. A component's smallest node ends up next to all others,
+    so its pairs are spread over several tasks."""
+    return join_hot_keys_apart(pairs, smallest.withColumnRenamed("u", "_u"), "u", "_u").drop("_u")
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest node of u's closed neighbourhood."""
     nbrs = _neighbours(pairs)
     smallest = nbrs.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    return nbrs.join(smallest, "u").where(F.col("v") > F.col("u")).select(
+    return _with_smallest(nbrs, smallest).where(F.col("v") > F.col("u")).select(
         F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
@@ -44,13 +53,18 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     directed = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(
         F.col("u") != F.col("v"))
     smallest = directed.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = directed.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    to_min = _with_smallest(directed, smallest).select(F.col("v").alias("u"), F.col("m").alias("v"))
     self_to_min = smallest.select("u", F.col("m").alias("v"))
     return to_min.unionByName(self_to_min).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id",
-                         max_rounds: int = 200) -> DataFrame:
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Number of distinct pairs and two sums over their hashes: equal for equal sets only, in practice."""
+    hashes = (F.sum(F.xxhash64("u", "v", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2))
+    return tuple(pairs.agg(F.count(F.lit(1)), *hashes).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id") -> DataFrame:
     """Label each vertex with the smallest vertex id of its connected component (edges undirected).
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
@@ -62,17 +76,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     pairs = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(
         F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     pairs = pairs.checkpoint()
-    size = pairs.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(pairs)).checkpoint()
-        # Both are sets of pairs: equal sizes and no new pair means nothing changed.
-        nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count() == 0
-        pairs, size = nxt, nxt_size
-        if unchanged:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    seen, now = None, _fingerprint(pairs)
+    while now != seen and now[0]:
+        pairs = _small_star(_large_star(pairs)).checkpoint()
+        seen, now = now, _fingerprint(pairs)
     # At convergence each edge joins a vertex u to its component minimum v < u.
     labels = pairs.groupBy("u").agg(F.min("v").alias("component"))
     ids = vertices.select(F.col(vertex).alias("u"))
@@ -80,23 +87,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
         F.col("u").alias(vertex), F.coalesce("component", "u").alias("component"))
 
 
-def hop_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """Fewest hops from ``source`` to every reachable vertex, edges followed either way.
 
-    Breadth-first search one level per round: the frontier's neighbours that are
-    not yet reached become the next frontier. Returns (``id``, hops).
+    Breadth-first search, one level per round, until a level is empty. Edges lead both ways, so the
+    neighbours of a level lie in it, in the level before or in the next one: a new level needs comparing
+    with the last two only. Each level is written once. Returns (``id``, hops).
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = f"{ensure_checkpoint_dir(spark)}/hops-{uuid.uuid4().hex}"
     # Duplicate pairs only repeat a neighbour, which the per-level distinct removes.
-    nbrs = both_directions(edges, distinct=False).checkpoint()
-    reached = spark.createDataFrame([(source, 0)], "id string, hops long")
-    frontier = reached
-    for level in range(1, max_rounds + 1):
-        step = frontier.join(nbrs, frontier["id"] == nbrs["a"]).select(F.col("b").alias("id")).distinct()
-        new = step.join(reached, "id", "left_anti").withColumn("hops", F.lit(level).cast("long")).checkpoint()
-        if new.limit(1).count() == 0:
+    nbrs = both_directions(edges, distinct=False).repartition("a").checkpoint()
+    before = spark.createDataFrame([], "id string")
+    level = spark.createDataFrame([(source,)], "id string")
+    hops = 0
+    while True:
+        level.write.parquet(f"{folder}/hops={hops}")
+        stored = spark.read.schema("id string").parquet(f"{folder}/hops={hops}")
+        if not stored.take(1):
             break
-        reached = reached.unionByName(new).checkpoint()
-        frontier = new.select("id")
-    return reached
+        step = nbrs.join(stored, nbrs["a"] == stored["id"]).select(F.col("b").alias("id")).distinct()
+        before, level, hops = stored, step.join(stored.unionByName(before), "id", "left_anti"), hops + 1
+    return spark.read.schema("id string, hops long").parquet(folder)

@@ -3,8 +3,9 @@
 A shuffle join sends every row of a key to one task, so a key holding a third
 of a fact table makes one task read a third of it. Both joins here first find
 the hot keys with a cheap, map-side-combined count of the key column: a key is
-hot when it holds more than ``share`` of the rows, so at most ``1 / share`` keys
-are hot and the table naming them is broadcast (a proven size bound). Each hot
+hot when it holds more than ``share`` of the rows or more than ``rows_per_task`` of
+them, so no task gets more of one key than that. The table naming hot keys has at most
+``1 / share`` + rows / ``rows_per_task`` rows and is broadcast. Each hot
 key gets a number of salts that grows with its rows (one per ``rows_per_task``
 rows, at most ``max_salts``). Its rows on the heavier side are spread over those
 salts by a hash, and its rows on the lighter side are copied once per salt.
@@ -23,6 +24,10 @@ ROWS_PER_TASK = 2_000_000
 MAX_SALTS = 1024
 
 
+def _is_hot(rows: Column, total: Column, share: float, rows_per_task: int) -> Column:
+    return (rows > F.lit(share) * total) | (rows > F.lit(rows_per_task))
+
+
 def _salt_count(rows: Column, rows_per_task: int, max_salts: int) -> Column:
     return F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(rows / F.lit(rows_per_task)))).cast("int")
 
@@ -58,7 +63,7 @@ def join_hot_keys_apart(big: DataFrame, small: DataFrame, big_key: str, small_ke
     hot = F.broadcast(
         source.where(F.col(big_key).isNotNull()).groupBy(F.col(big_key).alias("_hot_key"))
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(share) * total)
+        .where(_is_hot(F.col("_rows"), total, share, rows_per_task))
         .select("_hot_key", _salt_count(F.col("_rows"), rows_per_task, max_salts).alias("_n"))
     )
     spread = F.xxhash64(*[big[c] for c in (salt_by or big.columns)])
@@ -95,7 +100,7 @@ def join_salting_hot_keys(left: DataFrame, right: DataFrame, key: str, left_salt
     )
     total = counts.groupBy().agg(F.sum(F.col("_l") + F.col("_r")).alias("n")).scalar()
     hot = F.broadcast(
-        counts.where((F.col("_l") + F.col("_r")) > F.lit(share) * total).select(
+        counts.where(_is_hot(F.col("_l") + F.col("_r"), total, share, rows_per_task)).select(
             key, (F.col("_l") >= F.col("_r")).alias("_left_heavy"),
             _salt_count(F.greatest("_l", "_r"), rows_per_task, max_salts).alias("_n"))
     )

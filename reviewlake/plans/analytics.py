@@ -134,7 +134,7 @@ def top_reviewers_fact(star: Star, business_name: str = "Bean & Barrel", k: int
 
 def top_reviewers_per_brand(star: Star, k: int = 10) -> DataFrame:
     """top_reviewers_fact for every brand: the k users with most facts per brand, ranked."""
-    counts = star.review_fact.groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("review_count"))
+    counts = star.business_review_fact.select("business_id", "user_id", "review_count")
     ranked = top_k_per_group(counts, ["business_id"], [F.desc("review_count"), F.asc_nulls_last("user_id")], k)
     named = ranked.join(star.dim_user.withColumnRenamed("name", "user_name"), "user_id", "left")
     return named.select("business_id", "rank", "user_id", "user_name", "review_count")

@@ -25,8 +25,8 @@ from reviewlake.operators.skew import join_hot_keys_apart, join_salting_hot_keys
 
 
 def friend_edges(users: DataFrame) -> DataFrame:
-    """Distinct (src, dst) listings whose dst is a known user; a much-listed user is checked by
-    broadcast rather than by shuffling all its listings to one task."""
+    """Distinct (src, dst) listings whose dst is a known user; the listings of a much-listed user
+    are spread over several tasks."""
     listed = users.select(F.col("user_id").alias("src"), F.explode(split_list(F.col("friends"))).alias("dst"))
     known = users.select(F.col("user_id").alias("_uid"))
     return join_hot_keys_apart(listed.distinct(), known, "dst", "_uid", how="left_semi",
@@ -41,7 +41,7 @@ def review_edges(review: DataFrame, users: DataFrame, business: DataFrame) -> Da
     """One row per distinct review (repeated deliveries are identical copies) with known ends.
 
     Copies are dropped first (combined per task, so a review delivered many times costs one row
-    per task); a busy author or outlet is then checked by broadcast rather than by shuffle.
+    per task); the reviews of a busy author or outlet are then spread over several tasks.
     """
     distinct = review.select("user_id", "review_id", "business_id", "stars").dropDuplicates(["review_id"])
     by_user = join_hot_keys_apart(distinct, users.select(F.col("user_id").alias("_uid")), "user_id", "_uid",
@@ -84,10 +84,8 @@ def friendliest_users(users: DataFrame, edges: DataFrame, k: int = 25, by: str =
 def _liked_outlets(reviews: DataFrame, categories: DataFrame, term: str) -> DataFrame:
     """(user_id, business_id) of reviews above 3.5 stars to outlets with a category containing ``term``."""
     outlets = categories.where(name_contains(F.col("category"), term)).select("business_id").distinct()
-    return (
-        reviews.where(F.col("stars") > 3.5).select("user_id", "business_id").distinct()
-        .join(outlets, "business_id", "left_semi")
-    )
+    liked = reviews.where(F.col("stars") > 3.5).select("user_id", "business_id")
+    return liked.join(outlets, "business_id", "left_semi").distinct()
 
 
 def friends_liking(users: DataFrame, business: DataFrame, edges: DataFrame, reviews: DataFrame,
@@ -179,7 +177,9 @@ def friend_components(users: DataFrame, edges: DataFrame) -> DataFrame:
     """Each user's connected group (undirected FRIENDS): the smallest user id in it, and its size."""
     labels = connected_components(users.select(F.col("user_id").alias("id")), edges, vertex="id")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("id").alias("user_id"), "component", "size")
+    # Most users are in one group, so its size is attached by a join that splits hot keys.
+    sized = join_hot_keys_apart(labels, sizes.withColumnRenamed("component", "_component"), "component", "_component")
+    return sized.select(F.col("id").alias("user_id"), "component", "size")
 
 
 def friend_hop_distance(edges: DataFrame, source: str) -> DataFrame:
