@@ -4,8 +4,8 @@
 review, tips) and the raw delivery ``dump_lines.parquet`` (file, line_no, line).
 Build jobs write a fresh run of their tables below the output root (see
 ``reviewlake.session``) and return what they wrote. Questions read the star
-schema and graph of the input, which are built once per session and input
-folder and then shared by all questions, as a warehouse is loaded once and
+schema and graph of the input, which are built once for each state of the input
+and then shared by all questions and sessions, as a warehouse is loaded once and
 queried many times.
 """
 
@@ -25,29 +25,30 @@ from reviewlake.plans.ingest import stage_parsed, upsert_from_dump
 from reviewlake.plans.warehouse import STAR_TABLES, Staged, Star, activity_days, load_staged
 from reviewlake.sources import dump
 from reviewlake.sources.collections import read_collection, write_collection
-from reviewlake.sources.tables import TableStore, read_table
+from reviewlake.sources.tables import TableStore, input_fingerprint, read_table
 
-_SHARED: dict[tuple[str, str, str], object] = {}
-
-
-def _key(spark: SparkSession, tables_dir: str, what: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), what)
+INPUTS = ("business", "users", "review", "tips")
 
 
 def shared_star(spark: SparkSession, tables_dir: str) -> Star:
-    """The session's star schema for ``tables_dir``, built on first use."""
-    key = _key(spark, tables_dir, "star")
-    if key not in _SHARED:
-        _SHARED[key] = Star(load_staged(spark, tables_dir), TableStore(spark, "warehouse"))
-    return _SHARED[key]
+    """The stored star schema of ``tables_dir`` as it is now, each table built on first use.
+
+    Its run is named after the input's files. So every session finds the tables that an earlier one built,
+    and changed input gets tables of its own.
+    """
+    run = input_fingerprint(spark, tables_dir, INPUTS)
+    return Star(load_staged(spark, tables_dir), TableStore(spark, "warehouse", run))
 
 
 def shared_graph(spark: SparkSession, tables_dir: str) -> Graph:
-    """The session's graph tables for ``tables_dir``, built on first use."""
-    key = _key(spark, tables_dir, "graph")
-    if key not in _SHARED:
-        _SHARED[key] = Graph(load_staged(spark, tables_dir), TableStore(spark, "graph"))
-    return _SHARED[key]
+    """The stored graph tables of ``tables_dir`` as it is now, each built on first use."""
+    run = input_fingerprint(spark, tables_dir, INPUTS)
+    return Graph(load_staged(spark, tables_dir), TableStore(spark, "graph", run))
+
+
+def _resumable(spark: SparkSession, job: str, run_id: str | None, tables_dir: str, *inputs: str) -> TableStore:
+    """The run's tables, tied to the input that it was started on."""
+    return TableStore(spark, job, run_id).bind(input_fingerprint(spark, tables_dir, inputs))
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame], label: str = "table") -> DataFrame:
@@ -110,7 +111,7 @@ def build_star_tables(spark: SparkSession, staged: Staged, store: TableStore) ->
 
 def build_warehouse(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Staged tables -> eight star tables with one consistent set of ids; rows per table."""
-    store = TableStore(spark, "build_warehouse", run_id)
+    store = _resumable(spark, "build_warehouse", run_id, tables_dir, *INPUTS)
     return _row_counts(spark, build_star_tables(spark, load_staged(spark, tables_dir), store))
 
 
@@ -183,7 +184,7 @@ def stage_dump(lines: DataFrame, store: TableStore) -> dict[str, DataFrame]:
 
 
 def ingest_dump(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    store = TableStore(spark, "ingest_dump", run_id)
+    store = _resumable(spark, "ingest_dump", run_id, tables_dir, "dump_lines")
     return _row_counts(spark, stage_dump(_dump_lines(spark, tables_dir), store))
 
 
@@ -199,7 +200,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None
     Every step writes into the same run folder; restarting with the run's id redoes
     only the steps that had not finished, so the tables come out identical.
     """
-    store = TableStore(spark, "full_refresh", run_id)
+    store = _resumable(spark, "full_refresh", run_id, tables_dir, "dump_lines")
     staged_tables = stage_dump(_dump_lines(spark, tables_dir), store)
     staged = Staged(*(staged_tables[name] for name in ("business", "users", "review", "tips")))
     written = dict(staged_tables)
@@ -475,10 +476,8 @@ def export_star_collections(star: Star, store: TableStore) -> dict[str, str]:
 
 
 def _shared_export(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    key = _key(spark, tables_dir, "collections")
-    if key not in _SHARED:
-        _SHARED[key] = export_star_collections(shared_star(spark, tables_dir), TableStore(spark, "collections"))
-    return _SHARED[key]
+    star = shared_star(spark, tables_dir)
+    return export_star_collections(star, TableStore(spark, "collections", star.store.run_id))
 
 
 def export_collections(spark: SparkSession, tables_dir: str) -> DataFrame:

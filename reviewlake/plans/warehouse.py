@@ -81,8 +81,13 @@ def dim_user(users: DataFrame) -> DataFrame:
 
 
 def outlet_keys(business: DataFrame, brands: DataFrame, locations: DataFrame) -> DataFrame:
-    """Outlet id -> (brand id, location id); location id is null when any part is null."""
-    located = business.join(
+    """Outlet id -> (brand id, location id); location id is null when any part is null.
+
+    An outlet delivered more than once has one row all the same: that with the greatest name, then state, city
+    and postal code. So each of its reviews gives one fact, whatever the order of delivery.
+    """
+    one = business.groupBy("business_id").agg(F.max(F.struct("name", "state", "city", "postal_code")).alias("_row"))
+    located = one.select("business_id", "_row.*").join(
         locations.withColumnRenamed("location_id", "_location_id"), ["state", "city", "postal_code"], "left"
     )
     return located.join(brands.select(F.col("business_id").alias("_brand_id"), "name"), "name", "inner").select(

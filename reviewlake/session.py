@@ -41,7 +41,9 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/reviewlake"
+    # Spark adds a folder of its own for each application; runs must be found by later ones.
+    shared, _, _ = ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")
+    return shared + "/reviewlake"
 
 
 def new_run_id() -> str:
