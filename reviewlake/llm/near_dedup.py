@@ -4,10 +4,12 @@ A document is the set of its five-word shingles. Two small collections of MinHas
 document; every pair of a band from the first and one from the second is the key of one table, so 2 * BANDS
 bands serve BANDS^2 tables. Documents that meet in a table are candidates.
 
-Documents with equal sets are one class from the start. In each table's bucket the members are compared with
-one leader, not with each other; links found so join most groups. Where a bucket still spans several groups,
-each member outside its largest group is compared with all members of other groups, so no candidate pair that
-could join two groups is left out.
+Documents with equal sets are one class from the start. Two sets can share no more shingles than each has in
+common with any candidate, so candidates with too many shingles of their own are left out, which loses no link.
+In each table's bucket the members are then compared with one leader, not with each other; links found so join
+most groups. Where a bucket still spans several groups, each member outside its largest group is compared with
+the members of other groups that it could be linked with, so no candidate pair that could join two groups is
+left out.
 """
 
 from __future__ import annotations
@@ -152,8 +154,28 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").mapInPandas(compare, "src long, dst long")
 
 
-def _sizes_allow(a: Column, b: Column) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """id and own (the number of its shingles that no other of ``texts`` has) of each document that has such."""
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, own in zip(batch["doc_id"], shingle_sets(batch["text"].tolist()), strict=True):
+                yield pd.DataFrame({"id": doc_id, "shingle": own.view(np.int64)})
+
+    each = texts.mapInPandas(shingles, "id long, shingle long")
+    single = each.groupBy("shingle").agg(F.count("*").alias("times"), F.min("id").alias("id")).where("times = 1")
+    return single.groupBy("id").agg(F.count("*").alias("own"))
+
+
+def _may_link(a: Column, b: Column) -> Column:
+    """Whether two documents (n, common) have enough shingles in common with others to be linked."""
+    most = F.least(a["common"], b["common"])
+    return most * (100 + SIMILARITY) >= (a["n"] + b["n"]) * SIMILARITY
+
+
+def _first_shared(a: str, b: str) -> Column:
+    """The first band that two documents have in common in one of the collections."""
+    return F.coalesce(*(F.when(F.col(a)[k] == F.col(b)[k], F.col(a)[k]) for k in range(BANDS)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -170,31 +192,41 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                     F.first("one").alias("one"), F.first("two").alias("two")), "shingle-classes")
     entries = classes.select("id", "n", F.explode("one").alias("_one"), "two").select(
         "id", "n", "_one", F.explode("two").alias("_two")).select("id", "n", F.xxhash64("_one", "_two").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min(F.struct("id", "n")).alias("leader"), F.count("*").alias("members"))
-    members = written(entries.join(buckets.where("members > 1"), "key").select("key", "id", "n", "leader"), "table-members")
-    led = members.where((F.col("id") != F.col("leader.id")) & _sizes_allow(F.col("n"), F.col("leader.n"))).select(
-        F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
-    led = written(led, "leader-pairs")
+    shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
+    met = written(entries.join(shared, "key"), "table-members")
 
     # Only documents that share a bucket are read again, with their whole texts.
-    met = members.select("id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(met, F.col("doc_id") == F.col("id"), "left_semi")
+    ids = met.select("id", "n").distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
     texts = written(texts.dropDuplicates(["doc_id"]), "candidate-texts")
+    linkable = ids.join(_own_shingles(texts), "id", "left").select(
+        "id", F.struct("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")).alias("doc"),
+    ).where(F.col("doc.common") * 100 >= F.col("doc.n") * SIMILARITY)
+    members = written(met.select("key", "id").join(linkable, "id").select("key", "doc"), "linkable-members")
+    leaders = members.groupBy("key").agg(F.min("doc").alias("leader"))
+    led = members.join(leaders, "key").where((F.col("doc.id") != F.col("leader.id")) & _may_link(F.col("doc"), F.col("leader")))
+    led = written(led.select(F.col("doc.id").alias("a"), F.col("leader.id").alias("b")).distinct(), "leader-pairs")
     links = written(_confirmed(led, texts), "links")
-    grouped = written(connected_components(met, links), "groups")
+    vertices = members.select("doc.id").distinct()
+    grouped = written(connected_components(vertices, links), "groups")
 
-    placed = members.select("key", "id", "n").join(grouped, "id")
+    placed = members.join(grouped, F.col("doc.id") == F.col("id")).select("key", "doc", "component")
     in_bucket = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-    spans = in_bucket.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
-    open_ = written(placed.join(spans.where("parts > 1"), "key"), "open-buckets")
-    few = open_.where(F.col("component") != F.col("largest")).select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "component", "largest")))
-    # Of two members outside the largest group, only one is compared with the other.
-    apart = (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("id_a") > F.col("id")))
-    rest = few.join(open_, "key").where(apart & _sizes_allow(F.col("n_a"), F.col("n"))).select(
-        F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct().join(led, ["a", "b"], "left_anti")
+    spans = in_bucket.groupBy("key").agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
+    sketch = classes.select(F.col("id").alias("_id"), "one", "two")
+    open_ = placed.join(spans.where("parts > 1"), "key").join(sketch, F.col("doc.id") == F.col("_id"))
+    open_ = written(open_.select("key", "doc", "one", "two", "component", F.col("largest.component").alias("largest")), "open-buckets")
+    few = open_.where(F.col("component") != F.col("largest")).select(
+        "key", F.col("doc").alias("other"), F.col("component").alias("apart"), F.col("one").alias("other_one"), F.col("two").alias("other_two"))
+    # Of two members outside the largest group, only one is compared with the other, and each pair meets in
+    # the first table that it shares.
+    once = ((F.col("component") == F.col("largest")) | (F.col("other.id") > F.col("doc.id"))) & (
+        F.col("key") == F.xxhash64(_first_shared("one", "other_one"), _first_shared("two", "other_two")))
+    rest = few.join(open_, "key").where((F.col("apart") != F.col("component")) & _may_link(F.col("other"), F.col("doc")) & once).select(
+        F.greatest("other.id", "doc.id").alias("a"), F.least("other.id", "doc.id").alias("b")).join(led, ["a", "b"], "left_anti")
     more = written(_confirmed(rest, texts), "more-links")
     if more.take(1):
-        grouped = written(connected_components(met, links.unionByName(more)), "groups")
+        grouped = written(connected_components(vertices, links.unionByName(more)), "groups")
 
     by_class = classes.join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(by_class, "digest", "left").select(
