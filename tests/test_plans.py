@@ -53,7 +53,8 @@ def test_fact_build_reads_only_the_review_columns_it_keeps(spark):
     assert "ReadSchema: struct<user_id:string,business_id:string,stars:double,date:string>" in text
 
 
-def test_review_edges_scan_the_review_rows_once(spark):
+def test_review_edges_read_whole_review_rows_once(spark):
+    """Further scans read single key columns, to count hot keys."""
     from reviewlake.plans import graph as g
     star = jobs.shared_star(spark, data_dir("sf0.001"))
     text = plan(g.review_edges(star.staged.review, star.staged.users, star.staged.business))
