@@ -1,7 +1,7 @@
 """Token ids of whole texts with a public tokenizer file, encoding each distinct piece once.
 
-Both tokenizer kinds split a text into words before they merge characters, and a space that
-follows a visible character always starts a new word. Texts are cut there, each distinct piece
+Both tokenizer kinds split a text into words before they merge characters, and a space that follows
+a visible character always starts a new word, as does a line's end that stands alone. Texts are cut there, each distinct piece
 is encoded by the tokenizers library once, and a text's ids are its pieces' ids joined. That
 gives the library's own ids at several times its speed, as words repeat within a corpus.
 """
@@ -12,12 +12,16 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+from reviewlake.llm.chars import groups
+
+_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
-#: Pieces a worker process remembers, about 200 bytes each.
-REMEMBERED_PIECES = 600_000
+_ENDED = re.compile(r"(.*[^\W_])([^\w\s']+)", re.DOTALL)
+#: Pieces after which a worker process starts a new memory, keeping the last one: about 170 bytes each.
+REMEMBERED_PIECES = 500_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -32,30 +36,37 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return {p: array("I", e.ids).tobytes() for p, e in zip(pieces, found, strict=True)}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as unsigned 32-bit integers in a row."""
+        for _, some in groups(texts):
+            yield from self._encode_group(some)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
         cut = [
-            _CUT.split(t) if "\0" in t or _SPACE_AFTER_SPACE.search(t) else t.replace(" ", "\0 ").split("\0")
+            _CUT.split(t) if "\0" in t or _SPACES.search(t)
+            else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
             for t in texts
         ]
-        known = self._known
-        new = set().union(*cut).difference(known)
-        # A comma or full stop right after a letter or digit is a word of its own.
-        ended = {p for p in new if len(p) > 1 and p[-1] in ",." and p[-2].isalnum()}
-        bare = {p[:-1] for p in ended}.difference(known)
-        fresh = self._encode(list((new - ended) | bare | {",", "."}))
-        fresh |= {p: (fresh.get(p[:-1]) or known[p[:-1]]) + fresh[p[-1]] for p in ended}
-        if len(known) < REMEMBERED_PIECES:
-            known.update(fresh)
-            return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-        both = fresh.get
-        return [b"".join([both(p) if p in fresh else known[p] for p in pieces]) for pieces in cut]
+        pieces = set().union(*cut)
+        missing = pieces.difference(self._recent)
+        if len(self._recent) + len(missing) > REMEMBERED_PIECES:
+            self._older, self._recent, missing = self._recent, {}, pieces
+        recent, older = self._recent, self._older
+        recent.update({p: older[p] for p in missing if p in older})
+        missing = missing.difference(recent)
+        # Punctuation right after a letter or digit is a word of its own.
+        ended = {p: m.groups() for p in missing if (m := _ENDED.fullmatch(p))}
+        parts = set().union(*ended.values()).difference(recent)
+        recent.update(self._encode(list(missing.difference(ended) | parts)))
+        recent.update({p: recent[word] + recent[end] for p, (word, end) in ended.items()})
+        return [b"".join(map(recent.__getitem__, pieces)) for pieces in cut]
 
 
 @functools.lru_cache(maxsize=2)
