@@ -11,8 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake.session import ensure_checkpoint_dir
 
 
+BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Texts that a Python worker gets at a time.
+BATCH_ROWS = 1_000
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers in small batches, unless the session chose a size itself."""
+    if spark.conf.get(BATCH_ROWS_KEY) == "10000":  # Spark's default, meant for short rows
+        spark.conf.set(BATCH_ROWS_KEY, BATCH_ROWS)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name not used before, below the session's checkpoint directory."""
+    prefer_small_batches(spark)
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
