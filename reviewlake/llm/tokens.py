@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,7 +20,8 @@ from reviewlake.llm.chars import groups
 
 _SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= )")
-_ENDED = re.compile(r"(.*[^\W_])([^\w\s']+)", re.DOTALL)
+#: Only ASCII punctuation is cut off, as accents and other marks may merge with the letter before them.
+_ENDED = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-^`{-~]+)", re.DOTALL)
 #: Pieces after which a worker process starts a new memory, keeping the last one: about 170 bytes each.
 REMEMBERED_PIECES = 500_000
 
@@ -29,6 +31,11 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _stays_letter(char: str) -> bool:
+    """Whether a letter or digit still ends in one after normalising; some become a letter and a mark."""
+    return unicodedata.normalize("NFC", char).lower()[-1].isalnum()
+
+
 class PieceEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -61,8 +68,8 @@ class PieceEncoder:
         recent, older = self._recent, self._older
         recent.update({p: older[p] for p in missing if p in older})
         missing = missing.difference(recent)
-        # Punctuation right after a letter or digit is a word of its own.
-        ended = {p: m.groups() for p in missing if (m := _ENDED.fullmatch(p))}
+        # ASCII punctuation right after a letter or digit is a word of its own.
+        ended = {p: m.groups() for p in missing if (m := _ENDED.fullmatch(p)) and _stays_letter(m[1][-1])}
         parts = set().union(*ended.values()).difference(recent)
         recent.update(self._encode(list(missing.difference(ended) | parts)))
         recent.update({p: recent[word] + recent[end] for p, (word, end) in ended.items()})

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from reviewlake.llm import packing, token_store, tokens
 
 TEXTS = ["", "one, two. Three", "a  b \n c\n  d", " lead and trail ", "don't, 12.5, x,. ,", "Été  là, ́x", "tab\t x\0 y,",
-         "<|endoftext|> is text", "word " * 5000, "word, " * 3]
+         "<|endoftext|> is text", "word " * 5000, "word, " * 3,
+         "cafe\u0301 cafe\u0301, a=\u0338 x\u0323\u0307. \u0915\u095c. E\u0130."]
 
 
 def library_ids(name, text):
