@@ -29,8 +29,10 @@ UNKNOWN = "und"
 def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text number, bucket) of every letter trigram."""
     code, number, _ = folded(texts, digits=False)
-    if len(code) < 3:
-        code, number = np.append(code, [32, 32]), np.append(number, number[-1:].repeat(2))
+    # A single letter and the space after it are no trigram yet, so such a text gets another space.
+    single = np.flatnonzero(np.bincount(number, minlength=1) == 2)
+    ends = np.searchsorted(number, single, side="right")
+    code, number = np.insert(code, ends, 32), np.insert(number, ends, single)
     code = code.astype(np.uint64)
     mixed = (code[:-2] * np.uint64(0x9E3779B97F4A7C15)) ^ (code[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (
         code[2:] * np.uint64(0x165667B19E3779F9))
@@ -54,8 +56,7 @@ class LanguageModel:
         return shares
 
     def _mixtures(self, texts: list[str]) -> np.ndarray:
-        # A letter or two have no trigram of their own, so every text gets spaces around it.
-        number, bucket = _trigrams([f" {t}  " if len(t) < 3 else t for t in texts])
+        number, bucket = _trigrams(texts)
         times = np.bincount(number * BUCKETS + bucket, minlength=len(texts) * BUCKETS)
         seen = np.flatnonzero(times)
         text, times, like = seen // BUCKETS, times[seen].astype(float), self.likelihood[seen % BUCKETS]

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from reviewlake.llm import language
@@ -39,6 +40,15 @@ def test_odd_rows(spark, model):
     assert all(r["lang_pred"] != "und" and 0 < r["score"] <= 1 for r in got if r["doc_id"] not in (1, 2, 3))
 
 
+def test_one_letter_counts_whatever_its_neighbours():
+    chance = np.random.default_rng(1).random((language.BUCKETS, 3))
+    model = language.LanguageModel(["a", "b", "c"], chance / chance.sum(axis=0))
+    texts = ["A.", "some words", "", "é", " b", "12", "to", "z"]
+    together = model.mixtures(texts)
+    assert together.sum(axis=1).round(6).tolist() == [1, 1, 0, 1, 1, 0, 1, 1]
+    assert np.allclose(together, np.concatenate([model.mixtures([t]) for t in texts]))
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r["lang_pred"] for r in language.identify(docs, language.learn_languages(docs)).collect()] == ["und"]
