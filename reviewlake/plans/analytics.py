@@ -33,12 +33,8 @@ def most_reviewed_businesses(star: Star, term: str = "restaurant", k: int = 10)
 
 
 def _located_dated_facts(star: Star) -> DataFrame:
-    """Review facts with a known brand, location and date."""
-    return (
-        star.review_fact.join(star.dim_business.select("business_id"), "business_id")
-        .join(star.dim_location, "location_id")
-        .join(star.dim_date, "date_id")
-    )
+    """Review facts with a known location and date; every fact has a known brand."""
+    return star.review_fact.join(star.dim_location, "location_id").join(star.dim_date, "date_id")
 
 
 def busiest_months(star: Star, state: str = "PA") -> DataFrame:

@@ -23,16 +23,17 @@ class Graph:
 
     @cached_property
     def friend_edges(self) -> DataFrame:
-        return self.store.write(g.friend_edges(self.staged.users), "friend_edges", sort_within=["src"])
+        return self.store.write(lambda: g.friend_edges(self.staged.users), "friend_edges", sort_within=["src"])
 
     @cached_property
     def category_edges(self) -> DataFrame:
-        return self.store.write(g.category_edges(self.staged.business), "category_edges")
+        return self.store.write(lambda: g.category_edges(self.staged.business), "category_edges")
 
     @cached_property
     def review_edges(self) -> DataFrame:
-        edges = g.review_edges(self.staged.review, self.staged.users, self.staged.business)
-        return self.store.write(edges, "review_edges", sort_within=["business_id"])
+        return self.store.write(
+            lambda: g.review_edges(self.staged.review, self.staged.users, self.staged.business),
+            "review_edges", sort_within=["business_id"])
 
     def vertices(self) -> dict[str, DataFrame]:
         built = g.vertex_tables(self.staged.users, self.staged.business, self.review_edges, self.category_edges)

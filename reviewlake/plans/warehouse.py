@@ -160,19 +160,19 @@ class Star:
 
     @cached_property
     def dim_business(self) -> DataFrame:
-        return self.store.write(dim_business(self.staged.business), "dim_business")
+        return self.store.write(lambda: dim_business(self.staged.business), "dim_business")
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return self.store.write(dim_location(self.staged.business), "dim_location")
+        return self.store.write(lambda: dim_location(self.staged.business), "dim_location")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self.store.write(dim_date(self.staged.review, self.staged.tips), "dim_date")
+        return self.store.write(lambda: dim_date(self.staged.review, self.staged.tips), "dim_date")
 
     @cached_property
     def dim_user(self) -> DataFrame:
-        return self.store.write(dim_user(self.staged.users), "dim_user")
+        return self.store.write(lambda: dim_user(self.staged.users), "dim_user")
 
     @cached_property
     def outlet_keys(self) -> DataFrame:
@@ -180,21 +180,21 @@ class Star:
 
     @cached_property
     def review_fact(self) -> DataFrame:
-        facts = review_fact(self.staged.review, self.outlet_keys, self.dim_date)
-        return self.store.write(facts, "review_fact", sort_within=["business_id", "location_id"])
+        return self.store.write(lambda: review_fact(self.staged.review, self.outlet_keys, self.dim_date), "review_fact",
+                                sort_within=["business_id", "location_id"])
 
     @cached_property
     def tips_fact(self) -> DataFrame:
-        facts = tips_fact(self.staged.tips, self.outlet_keys, self.dim_date)
-        return self.store.write(facts, "tips_fact", sort_within=["business_id", "location_id"])
+        return self.store.write(lambda: tips_fact(self.staged.tips, self.outlet_keys, self.dim_date), "tips_fact",
+                                sort_within=["business_id", "location_id"])
 
     @cached_property
     def business_location_review_fact(self) -> DataFrame:
-        return self.store.write(brand_location_summary(self.review_fact), "business_location_review_fact")
+        return self.store.write(lambda: brand_location_summary(self.review_fact), "business_location_review_fact")
 
     @cached_property
     def business_review_fact(self) -> DataFrame:
-        return self.store.write(brand_user_summary(self.review_fact), "business_review_fact")
+        return self.store.write(lambda: brand_user_summary(self.review_fact), "business_review_fact")
 
     def table(self, name: str) -> DataFrame:
         if name not in STAR_TABLES:

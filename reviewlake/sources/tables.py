@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,13 +89,16 @@ class TableStore:
     def is_written(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name) + "/_SUCCESS")
 
-    def write(self, df: DataFrame, name: str, sort_within: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame | Callable[[], DataFrame], name: str,
+              sort_within: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` unless this run already wrote it; return the stored table.
 
+        Give a function for a table whose plan itself runs jobs: it is called only if the table is missing.
         ``sort_within`` orders rows inside each file, so Parquet min/max statistics
         let later filters on those columns skip row groups.
         """
         if not self.is_written(name):
+            df = df() if callable(df) else df
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             # The folder belongs to this run; "overwrite" only replaces an unfinished
             # attempt of this same table in this same run.

@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir
 from reviewlake import jobs
+from reviewlake.plans import warehouse
 
 QUESTIONS = ["most_reviewed_businesses", "busiest_months", "top_reviewers_summary", "best_businesses",
              "top_tippers", "busiest_months_nested", "top_reviewers_fact", "top_rated_in_band",
@@ -60,3 +61,15 @@ def test_review_edges_read_whole_review_rows_once(spark):
     text = plan(g.review_edges(star.staged.review, star.staged.users, star.staged.business))
     wide = "ReadSchema: struct<review_id:string,user_id:string,business_id:string,stars:double>"
     assert text.count(wide) == 1
+
+
+def test_stored_tables_are_not_planned_again(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    first = jobs.most_reviewed_businesses(spark, folder).collect()
+
+    def planned(*_):
+        raise AssertionError("a stored table was planned again")
+
+    for name in ("surrogate_key", "join_hot_keys_apart"):
+        monkeypatch.setattr(warehouse, name, planned)
+    assert jobs.most_reviewed_businesses(spark, folder).collect() == first
