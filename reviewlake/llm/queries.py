@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm import (
     decontaminate,
+    divergence,
     language,
+    line_runs,
     near_dedup,
     packing,
     pii,
@@ -72,3 +74,20 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of toxic language in each document."""
     docs = _table(spark, tables_dir, "documents")
     return toxicity.severity(docs, toxicity.learn_severity(docs, _table(spark, tables_dir, "labels")))
+
+
+#: A stored table is taken in at most so many batches of whole files.
+LINE_BATCHES = 8
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents share."""
+    files = sorted(_table(spark, tables_dir, "documents").select("doc_id", "text").inputFiles())
+    batches = [spark.read.parquet(*files[k::LINE_BATCHES]).select("doc_id", "text") for k in range(min(LINE_BATCHES, len(files)))]
+    return line_runs.without_common_lines(batches).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language, and the terms that set it apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
