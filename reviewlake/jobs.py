@@ -11,6 +11,8 @@ queried many times.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,13 @@ from reviewlake.plans import analytics as q
 from reviewlake.plans import approx
 from reviewlake.plans import graph as g
 from reviewlake.plans import quality
+from reviewlake.plans.competitors import nearest_competitors as closest_competitors
+from reviewlake.plans.dump_profile import field_profile
 from reviewlake.plans.graph_store import Graph
-from reviewlake.plans.ingest import stage_parsed, upsert_from_dump
+from reviewlake.plans.ingest import MERGE_KEYS, merge_delivery, stage_parsed, upsert_from_dump
+from reviewlake.plans.menu import menu_answers
+from reviewlake.plans.ratings import CUTOFF
+from reviewlake.plans.ratings import predict_review_stars as predicted_stars
 from reviewlake.plans.warehouse import STAR_TABLES, Staged, Star, activity_days, load_staged
 from reviewlake.sources import dump
 from reviewlake.sources.collections import read_collection, write_collection
@@ -120,6 +127,45 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _check(star.staged, star)
 
 
+#: Tables that are loaded into a relational database.
+LOAD_TARGETS = ("business", "users", "tips", "review", "dim_business", "dim_location", "dim_date", "review_fact", "tips_fact")
+
+
+def screen_relational_load(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Write each table to load with its rows divided into folders ``accepted=true`` and ``accepted=false``.
+
+    Rejected rows name every declared limit that they break in ``broken_rules``. No value is changed. Returns the
+    number of accepted and rejected rows per table.
+    """
+    star = shared_star(spark, tables_dir)
+    store = _resumable(spark, "screen_relational_load", run_id, tables_dir, *INPUTS)
+    counts = []
+    for table in LOAD_TARGETS:
+        rows = quality.screened(getattr(star.staged, table) if table in INPUTS else star.table(table), table)
+        store.write(rows, table, partition_by="accepted")
+        stored = spark.read.schema(rows.schema).parquet(store.path(table))
+        counts.append(stored.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).select(F.lit(table), "*"))
+    return reduce(DataFrame.union, counts).toDF("table", "accepted", "rejected")
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, keys and repeated keys per table, and how many of these stand on rows that contradict each other.
+
+    The stored table ``keys`` of the run names every repeated key.
+    """
+    star, parsed = shared_star(spark, tables_dir), _parsed_dump(spark, tables_dir)
+    tables = {"dim_business": (star.dim_business, "business_id"), "dim_location": (star.dim_location, "location_id"),
+              "dim_date": (star.dim_date, "date_id")}
+    for kind, key in MERGE_KEYS.items():
+        tables[kind] = getattr(star.staged, kind), key
+        tables["dump_reviews" if kind == "review" else f"dump_{kind}"] = dump.extract(parsed, kind), key
+    report = TableStore(spark, "check_primary_keys").write(quality.key_report(tables), "keys")
+    totals = report.groupBy("table").agg(
+        F.sum("rows").alias("rows"), F.sum("keys").alias("keys"), F.count_if("repeated").alias("repeated_keys"),
+        F.count_if(F.col("repeated") & F.col("conflict")).alias("conflicting_keys"))
+    return spark.createDataFrame([(t,) for t in tables], "table string").join(totals, "table", "left").na.fill(0)
+
+
 # ---------------------------------------------------------------- graph builds
 
 def _fresh_graph(spark: SparkSession, tables_dir: str, job: str, run_id: str | None = None) -> Graph:
@@ -209,14 +255,30 @@ def full_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None
     return _row_counts(spark, written)
 
 
+def profile_dump_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return field_profile(_parsed_dump(spark, tables_dir))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Merge the dump into the staged tables, then rebuild the warehouse and the graph from them; rows per table.
+
+    All tables of a run lie in one folder. A run started again with its id keeps those that were finished.
+    """
+    store = _resumable(spark, "incremental_refresh", run_id, tables_dir, *INPUTS, "dump_lines")
+    merged = merge_delivery({name: read_table(spark, tables_dir, name) for name in INPUTS},
+                            _dump_lines(spark, tables_dir), store.write)
+    staged = Staged(*(merged[name] for name in INPUTS))
+    return _row_counts(spark, merged | build_star_tables(spark, staged, store) | Graph(staged, store).all_tables())
+
+
 def merge_dump_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = upsert_from_dump(read_table(spark, tables_dir, "review"), _dump_lines(spark, tables_dir),
+    merged = upsert_from_dump(read_table(spark, tables_dir, "review"), _parsed_dump(spark, tables_dir),
                               "review", "review_id")
     return TableStore(spark, "merge_dump_reviews").write(merged, "review")
 
 
 def merge_dump_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = upsert_from_dump(read_table(spark, tables_dir, "users"), _dump_lines(spark, tables_dir),
+    merged = upsert_from_dump(read_table(spark, tables_dir, "users"), _parsed_dump(spark, tables_dir),
                               "users", "user_id")
     return TableStore(spark, "merge_dump_users").write(merged, "users")
 
@@ -258,6 +320,14 @@ def repeated_review_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.repeated_review_deliveries(read_table(spark, tables_dir, "review"))
 
 
+def copied_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.copied_review_texts(read_table(spark, tables_dir, "review"))
+
+
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reviewer_retention(read_table(spark, tables_dir, "review"))
+
+
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = load_staged(spark, tables_dir)
     return quality.orphan_references(s.users, s.business, s.review, s.tips)
@@ -271,6 +341,10 @@ def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return approx.approx_review_length_quantiles(read_table(spark, tables_dir, "review"))
 
 
+def predict_review_stars(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    return predicted_stars(read_table(spark, tables_dir, "review"), cutoff)
+
+
 # ---------------------------------------------------------------- questions over the star schema
 
 def most_reviewed_businesses(spark: SparkSession, tables_dir: str, term: str = "restaurant", k: int = 10) -> DataFrame:
@@ -445,6 +519,16 @@ def friend_hop_distance(spark: SparkSession, tables_dir: str, source: str | None
     return g.friend_hop_distance(graph.friend_edges, source)
 
 
+def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = shared_graph(spark, tables_dir)
+    return g.user_influence(graph.staged.users, graph.friend_edges)
+
+
+def nearest_competitors(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    graph = shared_graph(spark, tables_dir)
+    return closest_competitors(graph.staged.business, graph.category_edges, k)
+
+
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = shared_graph(spark, tables_dir)
     return g.category_report(graph.staged.business, graph.category_edges, graph.review_edges)
@@ -456,6 +540,12 @@ def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.user_activity_profile(s.users, s.review, s.tips, graph.friend_edges)
 
 
+def answer_menu_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to all questions of the user menu, stored for each state of the input and then only looked up."""
+    star, graph = shared_star(spark, tables_dir), shared_graph(spark, tables_dir)
+    return TableStore(spark, "menu_answers", star.store.run_id).write(lambda: menu_answers(star, graph), "answers")
+
+
 # ---------------------------------------------------------------- document collections and SQL
 
 COLLECTIONS = {

@@ -109,3 +109,35 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
         step = nbrs.join(stored, nbrs["a"] == stored["id"]).select(F.col("b").alias("id")).distinct()
         before, level, hops = stored, step.join(stored.unionByName(before), "id", "left_anti"), hops + 1
     return spark.read.schema("id string, hops long").parquet(folder)
+
+
+#: Rounds of influence that one stored result covers.
+ROUNDS_PER_STEP = 6
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """(``id``, weight) of each vertex that an edge leads to, where weight(v) = 1 + damping * the sum, over edges
+    u -> v, of weight(u) / edges from u. Every other vertex has weight 1.
+
+    Scaled to mean 1, these weights solve the same equations with the weight of vertices without outgoing edges
+    shared out among all (as in PageRank), so that share need not be summed in each round.
+
+    Each round adds ``change``, the part that came over one more edge. What later rounds add comes from it in the
+    same way as weights come from 1. So once no change is above ``tolerance``, no weight lacks more than that share of
+    its exact value. Edges are dealt out by source once; a round then shuffles one partial sum per task and vertex.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    degrees = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("part"))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = edges.join(degrees, "src").repartition(slices, "src").sortWithinPartitions("src").checkpoint()
+    state = shares.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("gained"), F.sum("part").alias("change"))
+    while True:
+        for _ in range(ROUNDS_PER_STEP):
+            known = shares.join(state, shares["src"] == state["id"], "left")
+            gained = F.col("part") * (1 + F.coalesce("gained", F.lit(0.0)))
+            change = F.col("part") * F.coalesce("change", F.lit(0.0))
+            state = known.groupBy(F.col("dst").alias("id")).agg(F.sum(gained).alias("gained"), F.sum(change).alias("change"))
+        state = state.checkpoint()
+        if (state.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
+            return state.select("id", (1 + F.col("gained")).alias("weight"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import name_contains, split_list
-from reviewlake.operators.graph import both_directions, connected_components, hop_distances
+from reviewlake.operators.graph import both_directions, connected_components, hop_distances, influence
 from reviewlake.operators.relational import top_k, top_k_per_group
 from reviewlake.operators.skew import join_hot_keys_apart, join_salting_hot_keys
 
@@ -199,3 +199,16 @@ def category_report(business: DataFrame, categories: DataFrame, reviews: DataFra
         F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"))
     return agg.select("category", "outlets", "brands", "reviews",
                       F.when(F.col("_rated") > 0, F.col("_sum") / F.col("_rated")).alias("mean_stars"))
+
+
+def user_influence(users: DataFrame, edges: DataFrame) -> DataFrame:
+    """Influence of each user: being listed by influential users who list few others counts for more.
+
+    It solves influence(v) = 0.15 + 0.85 * (S + D / N) within 0.1%, where S is the influence that users pass on to the N
+    users they list, in equal parts, and D that of users who list nobody. The mean is 1.
+    """
+    weights = influence(edges)
+    rows = users.select("user_id", "name").join(weights, users["user_id"] == weights["id"], "left").select(
+        "user_id", "name", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    mean = rows.groupBy().agg(F.avg("weight").alias("mean")).scalar()
+    return rows.select("user_id", "name", (F.col("weight") / mean).alias("influence"))

@@ -22,18 +22,37 @@ def split_parsed(parsed: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def _store_parsed(lines: DataFrame, write) -> DataFrame:
+    """The decoded rows of a delivery as a stored table, with the raw text of quarantined lines only."""
+    return write(parse_lines(lines).withColumn("line", F.when(~F.col("is_object"), F.col("line"))), "parsed_lines")
+
+
 def stage_parsed(lines: DataFrame, write) -> dict[str, DataFrame]:
     """Write the five outputs of a delivery with ``write(df, name)``, which returns the stored table.
 
-    The delivery is parsed once: its decoded rows are written as a table of their own first, with the
-    raw text of quarantined lines only.
+    The delivery is parsed once: its decoded rows are written as a table of their own first.
+    """
+    return {name: write(df, name) for name, df in split_parsed(_store_parsed(lines, write)).items()}
+
+
+#: Tables of which a delivery replaces rows, with their keys. Tips have none, so theirs are added.
+MERGE_KEYS = {"business": "business_id", "users": "user_id", "review": "review_id"}
+
+
+def merge_delivery(staged: dict[str, DataFrame], lines: DataFrame, write) -> dict[str, DataFrame]:
+    """Write the four ``staged`` tables as they are after a delivery, and the lines set aside from it.
+
+    ``write`` is as in ``stage_parsed``. The staged tables stay as they were, so the same delivery merged again
+    gives the same tables.
     """
-    slim = parse_lines(lines).withColumn("line", F.when(~F.col("is_object"), F.col("line")))
-    parsed = write(slim, "parsed_lines")
-    return {name: write(df, name) for name, df in split_parsed(parsed).items()}
+    parsed = _store_parsed(lines, write)
+    write(broken_lines(parsed), "broken_lines")
+    merged = {kind: upsert_from_dump(staged[kind], parsed, kind, key) for kind, key in MERGE_KEYS.items()}
+    merged["tips"] = staged["tips"].select(*KIND_COLUMNS["tips"]).unionByName(extract(parsed, "tips"))
+    return {name: write(df, name) for name, df in merged.items()}
 
 
-def upsert_from_dump(staged: DataFrame, lines: DataFrame, kind: str, key: str) -> DataFrame:
+def upsert_from_dump(staged: DataFrame, parsed: DataFrame, kind: str, key: str) -> DataFrame:
     """One current row per ``key``: the dump record with the greatest (file, line_no) when the
     dump has the key, else the staged row.
 
@@ -42,7 +61,7 @@ def upsert_from_dump(staged: DataFrame, lines: DataFrame, kind: str, key: str) -
     """
     columns = KIND_COLUMNS[kind]
     row = F.struct(*columns).alias("_row")
-    delivered = parse_lines(lines).where(kind_test(kind)).select("rec.*", "file", "line_no")
+    delivered = parsed.where(kind_test(kind)).select("rec.*", "file", "line_no")
     newest = delivered.groupBy(key).agg(F.max_by(row, F.struct("file", "line_no")).alias("_row"))
     repeated = staged.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
     copies = staged.join(repeated.hint("shuffle_hash"), key, "left_semi").join(newest.select(key), key, "left_anti")

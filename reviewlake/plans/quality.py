@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import valid_day
@@ -15,6 +15,12 @@ from reviewlake.schemas import MAX_LENGTHS, NOT_NULL
 VIOLATION_SCHEMA = "table string, column string, rule string, violations bigint"
 
 
+def _rules(table: str) -> list[tuple[str, str, Column]]:
+    """(column, rule, condition that breaks it) for each declared limit of a table."""
+    checks = [(column, "not_null", F.col(column).isNull()) for column in NOT_NULL.get(table, [])]
+    return checks + [(column, "max_length", F.length(column) > limit) for column, limit in MAX_LENGTHS.get(table, {}).items()]
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking the declared NOT NULL and VARCHAR(n) limits, per (table, column, rule).
 
@@ -23,11 +29,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for table, df in tables.items():
-        checks = []
-        for column in NOT_NULL.get(table, []):
-            checks.append((column, "not_null", F.col(column).isNull()))
-        for column, limit in MAX_LENGTHS.get(table, {}).items():
-            checks.append((column, "max_length", F.length(column) > limit))
+        checks = _rules(table)
         if not checks:
             continue
         counts = df.agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
@@ -40,6 +42,60 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return report.where(F.col("violations") > 0).select("table", "column", "rule", "violations")
 
 
+def screened(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with ``broken_rules``, every declared limit that a row breaks as ``column rule``, and ``accepted``."""
+    broken = [F.when(F.coalesce(broken, F.lit(False)), f"{column} {rule}") for column, rule, broken in _rules(table)]
+    rules = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return df.withColumn("broken_rules", rules).withColumn("accepted", F.size("broken_rules") == 0)
+
+
+def key_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(table, repeated, key, rows, keys, conflict) for the rows of each table by their key column, in one pass.
+
+    Each key on several rows has a row of its own; ``conflict`` tells whether its rows differ in any column. All
+    other keys of a table together have one row without ``key``. Rows are compared by 128-bit hashes, so a key with
+    many copies costs a few numbers per task.
+    """
+    parts = []
+    for table, (df, key) in tables.items():
+        # Hashes skip nulls, so where they stand is hashed as well.
+        nulls = F.concat(*(F.col(c).isNull().cast("string") for c in df.columns))
+        row = F.struct(F.xxhash64(nulls, *df.columns), F.xxhash64(F.lit(1), nulls, *df.columns))
+        per_key = df.select(F.col(key).cast("string").alias("key"), row.alias("row")).groupBy("key").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("row") != F.max("row")).alias("conflict"))
+        repeated = F.col("n") > 1
+        parts.append(per_key.groupBy(repeated.alias("repeated"), F.when(repeated, F.col("key")).alias("key"), "conflict").agg(
+            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys")).select(
+                F.lit(table).alias("table"), "repeated", "key", "rows", "keys", "conflict"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def copied_review_texts(review: DataFrame) -> DataFrame:
+    """(text, users, reviews, outlets) of texts that at least two users posted alike.
+
+    Texts are compared in lower case, with single spaces. Only the few copied ones are grouped as texts; all others
+    are told apart by a hash.
+    """
+    plain = F.trim(F.regexp_replace(F.lower("text"), r"[ \t\n\r]+", " "))
+    texts = review.select("review_id", "user_id", "business_id", plain.alias("text")).where("text <> ''").withColumn(
+        "hash", F.md5(F.col("text").cast("binary")))
+    copied = texts.groupBy("hash").agg(F.min("user_id").alias("a"), F.max("user_id").alias("b")).where("a < b").select("hash")
+    return texts.join(copied, "hash", "left_semi").groupBy("text").agg(
+        F.count_distinct("user_id").alias("users"), F.count_distinct("review_id").alias("reviews"),
+        F.count_distinct("business_id").alias("outlets")).where("users > 1")
+
+
+def reviewer_retention(review: DataFrame) -> DataFrame:
+    """(cohort, year, cohort_users, active_users): users by the year of their first review, and how many wrote in each year."""
+    years = review.select("user_id", F.year(valid_day(F.col("date"))).cast("smallint").alias("year")).where(
+        "user_id IS NOT NULL AND year IS NOT NULL")
+    per_user = years.groupBy("user_id").agg(F.min("year").alias("cohort"), F.collect_set("year").alias("years"))
+    active = per_user.select("cohort", F.explode("years").alias("year")).groupBy("cohort", "year").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    first = F.max(F.when(F.col("year") == F.col("cohort"), F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "year", first.alias("cohort_users"), "active_users")
+
+
 def orphan_references(users: DataFrame, business: DataFrame, review: DataFrame, tips: DataFrame) -> DataFrame:
     """Review and tip rows whose user_id or business_id is null or names no known user/outlet.
 

@@ -508,3 +508,101 @@ bfs(u, hops) USING KEY (u) AS (
   GROUP BY w.b)
 SELECT u AS user_id, CAST(hops AS BIGINT) AS hops FROM bfs"""),
 }
+
+_BUSINESS_COLS = "business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, categories"
+_MERGED = {t: f"merged_{t}" for t in STAGED}
+
+
+def _merged_tables() -> str:
+    kinds = {"business": (_BUSINESS_COLS, "business_id IS NOT NULL AND name IS NOT NULL AND user_id IS NULL"),
+             "users": (_USER_COLS, "user_id IS NOT NULL AND business_id IS NULL"),
+             "review": (_REVIEW_COLS, "review_id IS NOT NULL")}
+    keys = {"business": "business_id", "users": "user_id", "review": "review_id"}
+    parts = [f"merged_{t} AS (" + _merge(f"(SELECT {columns}, file, line_no FROM dump_rec WHERE {test})", t, keys[t], columns) + ")"
+             for t, (columns, test) in kinds.items()]
+    return ",\n".join([*parts, "merged_tips AS (SELECT * FROM tips UNION ALL SELECT * FROM dump_tips)"])
+
+
+def _screened() -> str:
+    parts = []
+    for table in ("business", "users", "tips", "review", "dim_business", "dim_location", "dim_date", "review_fact", "tips_fact"):
+        broken = [f"{c} IS NULL" for c in NOT_NULL.get(table, [])]
+        broken += [f"coalesce(length({c}), 0) > {n}" for c, n in MAX_LENGTHS.get(table, {}).items()]
+        broken = " OR ".join(broken) or "false"
+        parts.append(f"SELECT '{table}' AS \"table\", count(*) FILTER (WHERE NOT ({broken})) AS accepted, "
+                     f"count(*) FILTER (WHERE {broken}) AS rejected FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _repeated_keys() -> str:
+    keys = {"dim_business": "business_id", "dim_location": "location_id", "dim_date": "date_id", "business": "business_id",
+            "users": "user_id", "review": "review_id", "dump_business": "business_id", "dump_users": "user_id",
+            "dump_reviews": "review_id"}
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS \"table\", coalesce(sum(n), 0)::BIGINT AS rows, count(*) AS keys, "
+        f"count(*) FILTER (WHERE n > 1) AS repeated_keys, count(*) FILTER (WHERE d > 1) AS conflicting_keys "
+        f"FROM (SELECT {key}, count(*) AS n, count(DISTINCT CAST(t AS VARCHAR)) AS d "
+        f"FROM {'dump_review' if table == 'dump_reviews' else table} t GROUP BY 1)" for table, key in keys.items())
+
+
+def _menu() -> str:
+    columns = {"busiest_months": ("month", "cnt"), "top_reviewers_summary": ("name", "review_count"),
+               "top_reviewers_fact": ("user_name", "review_count"), "top_reviewers_graph": ("name", "num_of_reviews"),
+               "best_businesses": ("business_name", "stars"), "top_tippers": ("user_name", '"count"'),
+               "friends_liking": ("business_name", "NULL"), "friendliest_users": ("name", "number_of_friends")}
+    asked = [(name, "", REFERENCE_SQL[name], *found) for name, found in columns.items()]
+    asked += [("most_reviewed_businesses", term, REFERENCE_SQL["most_reviewed_businesses"].replace("restaurant", term), "name",
+               "review_count") for term in ("restaurant", "salon", "automotive", "education", "health")]
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS question, '{term}' AS argument, CAST(row_number() OVER () AS INT) AS position, "
+        f"CAST({answer} AS VARCHAR) AS answer, CAST({value} AS DOUBLE) AS value FROM ({sql})" for name, term, sql, answer, value in asked)
+
+
+REFERENCE_SQL |= {
+    "incremental_refresh": with_dump(
+        _merged_tables() + "," + _STAR.substitute(_MERGED)
+        + "\nUNION ALL ".join(f"SELECT '{t}' AS \"table\", count(*) AS rows FROM merged_{t}" for t in STAGED)
+        + "\nUNION ALL " + _counts(_STAR_NAMES) + "\nUNION ALL " + Template(_graph_counts()).substitute(_MERGED)),
+    "screen_relational_load": with_star(_screened()),
+    "check_primary_keys": with_dump(_STAR.substitute(STAGED) + _repeated_keys()),
+    "answer_menu_questions": _menu(),
+    "profile_dump_fields": with_dump(r"""
+kinds AS (
+  SELECT file, line_no, unnest(list_filter([
+    CASE WHEN business_id IS NOT NULL AND name IS NOT NULL AND user_id IS NULL THEN 'business' END,
+    CASE WHEN user_id IS NOT NULL AND business_id IS NULL THEN 'user' END,
+    CASE WHEN user_id IS NOT NULL AND business_id IS NOT NULL AND review_id IS NULL THEN 'tip' END,
+    CASE WHEN review_id IS NOT NULL THEN 'review' END,
+    CASE WHEN review_id IS NULL AND user_id IS NULL AND (business_id IS NULL OR name IS NULL) THEN 'none' END],
+    lambda x: x IS NOT NULL)) AS kind
+  FROM dump_rec),
+fields AS (SELECT file, line_no, j, unnest(json_keys(j)) AS field FROM dump_json WHERE j IS NOT NULL)
+SELECT kind, field, CASE json_type(j, '$."' || field || '"')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'decimal'
+    WHEN 'NULL' THEN 'null' ELSE lower(json_type(j, '$."' || field || '"')) END AS type, count(*) AS records
+FROM fields JOIN kinds USING (file, line_no) GROUP BY ALL"""),
+    "copied_review_texts": r"""
+SELECT text, count(DISTINCT user_id) AS users, count(DISTINCT review_id) AS reviews, count(DISTINCT business_id) AS outlets
+FROM (SELECT review_id, user_id, business_id, trim(regexp_replace(lower(text), '[ \t\n\r]+', ' ', 'g')) AS text FROM review)
+WHERE text <> '' GROUP BY text HAVING count(DISTINCT user_id) >= 2""",
+    "reviewer_retention": with_star("""
+SELECT cohort, year, any_value(cohort_users) AS cohort_users, count(DISTINCT user_id) AS active_users
+FROM (SELECT user_id, CAST(year(d) AS SMALLINT) AS year, CAST(year(min(d) OVER (PARTITION BY user_id)) AS SMALLINT) AS cohort
+      FROM review_d WHERE d IS NOT NULL AND user_id IS NOT NULL)
+JOIN (SELECT y AS cohort, count(*) AS cohort_users
+      FROM (SELECT CAST(year(min(d)) AS SMALLINT) AS y FROM review_d WHERE d IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id)
+      GROUP BY y) USING (cohort)
+GROUP BY cohort, year"""),
+    "nearest_competitors": with_star("""
+SELECT business_id, CAST(rank AS INT) AS rank, competitor_id, km FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY km, competitor_id) AS rank FROM (
+    SELECT DISTINCT a.business_id, b.business_id AS competitor_id, 2 * 6371.0 * asin(sqrt(least(1.0,
+      pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km
+    FROM business a JOIN category_edges ac ON a.business_id = ac.business_id
+    JOIN category_edges bc ON ac.category = bc.category JOIN business b ON b.business_id = bc.business_id
+    WHERE a.name <> b.name AND a.latitude BETWEEN -90 AND 90 AND a.longitude BETWEEN -180 AND 180
+      AND b.latitude BETWEEN -90 AND 90 AND b.longitude BETWEEN -180 AND 180
+      AND NOT (a.latitude = 0 AND a.longitude = 0) AND NOT (b.latitude = 0 AND b.longitude = 0)))
+WHERE rank <= 3"""),
+}

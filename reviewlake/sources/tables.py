@@ -90,19 +90,20 @@ class TableStore:
         return path_exists(self.spark, self.path(name) + "/_SUCCESS")
 
     def write(self, df: DataFrame | Callable[[], DataFrame], name: str,
-              sort_within: list[str] | None = None) -> DataFrame:
+              sort_within: list[str] | None = None, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` unless this run already wrote it; return the stored table.
 
         Give a function for a table whose plan itself runs jobs: it is called only if the table is missing.
         ``sort_within`` orders rows inside each file, so Parquet min/max statistics
-        let later filters on those columns skip row groups.
+        let later filters on those columns skip row groups. ``partition_by`` gives each value of a column a folder.
         """
         if not self.is_written(name):
             df = df() if callable(df) else df
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             # The folder belongs to this run; "overwrite" only replaces an unfinished
             # attempt of this same table in this same run.
-            out.write.mode("overwrite").parquet(self.path(name))
+            writer = out.write.mode("overwrite")
+            (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
