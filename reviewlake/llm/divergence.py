@@ -24,8 +24,8 @@ from reviewlake.operators.relational import top_k_per_group
 
 SCALE = 1_000_000_000
 K = 4
-#: A block of the matrix has about so many counts at most, and at least while there are blocks for all tasks.
-BLOCK_CELLS, LEAST_CELLS = 200_000, 1_000
+#: Counts in a block of the matrix, about.
+BLOCK_CELLS = 50_000
 #: Quadrant pairs that the joint walk holds at a time.
 WALK_PAIRS = 1 << 13
 
@@ -164,9 +164,7 @@ def _sums_of_block(block):
 
 def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value) of each two sources of a language."""
-    cells = kept.count()
-    tasks = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(cells // BLOCK_CELLS, min(cells // LEAST_CELLS, tasks)) + 1
+    blocks = kept.count() // BLOCK_CELLS + 1
     totals = groups.select("lang", "source", F.lit(None).cast("string").alias("term"), F.col("total").alias("count"),
                            "vocabulary", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     counts = kept.select("lang", "source", "term", "count", F.lit(0).cast("long").alias("vocabulary"),
