@@ -9,7 +9,8 @@ common with any candidate, so candidates with too many shingles of their own are
 In each table's bucket the members are then compared with one leader, not with each other; links found so join
 most groups. Where a bucket still spans several groups, each member outside its largest group is compared with
 the members of other groups that it could be linked with, so no candidate pair that could join two groups is
-left out.
+left out. A few bits per document, set by its shingles, show for most such pairs that too many shingles differ;
+only the other pairs are confirmed on their texts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: MinHashes in a band, and bands in each of the two collections.
 BAND_ROWS, BANDS = 2, 9
+#: Words of 64 bits that show which of as many parts of a set hold an odd number of shingles.
+PARITY_WORDS = 32
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -173,6 +176,29 @@ def _may_link(a: Column, b: Column) -> Column:
     return most * (100 + SIMILARITY) >= (a["n"] + b["n"]) * SIMILARITY
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each part of a set, dealt by hash: whether it holds an odd number of shingles.
+
+    Where the bits of two sets differ, the sets differ in at least one shingle.
+    """
+    part = (_mix(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+
+def _parities(texts: DataFrame) -> DataFrame:
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"_marked": batch["doc_id"], "parity": [parity(s) for s in shingle_sets(batch["text"].tolist())]})
+
+    return texts.mapInPandas(marked, "_marked long, parity array<long>")
+
+
+def _may_be_close(a: str, b: str, n: Column) -> Column:
+    """Whether so few parts of two sets of together ``n`` shingles differ that the documents can be linked."""
+    differ = functools.reduce(Column.__add__, (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(PARITY_WORDS)))
+    return differ * (100 + SIMILARITY) <= n * (100 - SIMILARITY)
+
+
 def _first_shared(a: str, b: str) -> Column:
     """The first band that two documents have in common in one of the collections."""
     return F.coalesce(*(F.when(F.col(a)[k] == F.col(b)[k], F.col(a)[k]) for k in range(BANDS)))
@@ -214,15 +240,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     in_bucket = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     spans = in_bucket.groupBy("key").agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
     sketch = classes.select(F.col("id").alias("_id"), "one", "two")
-    open_ = placed.join(spans.where("parts > 1"), "key").join(sketch, F.col("doc.id") == F.col("_id"))
-    open_ = written(open_.select("key", "doc", "one", "two", "component", F.col("largest.component").alias("largest")), "open-buckets")
+    spanning = written(placed.join(spans.where("parts > 1"), "key"), "spanning-buckets")
+    parities = _parities(texts.join(spanning.select("doc.id").distinct(), F.col("doc_id") == F.col("id"), "left_semi"))
+    open_ = spanning.join(sketch, F.col("doc.id") == F.col("_id")).join(parities, F.col("doc.id") == F.col("_marked"))
+    open_ = written(open_.select("key", "doc", "one", "two", "parity", "component", F.col("largest.component").alias("largest")), "open-buckets")
     few = open_.where(F.col("component") != F.col("largest")).select(
-        "key", F.col("doc").alias("other"), F.col("component").alias("apart"), F.col("one").alias("other_one"), F.col("two").alias("other_two"))
+        "key", F.col("doc").alias("other"), F.col("component").alias("apart"), F.col("one").alias("other_one"), F.col("two").alias("other_two"),
+        F.col("parity").alias("other_parity"))
     # Of two members outside the largest group, only one is compared with the other, and each pair meets in
     # the first table that it shares.
     once = ((F.col("component") == F.col("largest")) | (F.col("other.id") > F.col("doc.id"))) & (
         F.col("key") == F.xxhash64(_first_shared("one", "other_one"), _first_shared("two", "other_two")))
-    rest = few.join(open_, "key").where((F.col("apart") != F.col("component")) & _may_link(F.col("other"), F.col("doc")) & once).select(
+    close = _may_link(F.col("other"), F.col("doc")) & once & _may_be_close("parity", "other_parity", F.col("other.n") + F.col("doc.n"))
+    rest = few.join(open_, "key").where((F.col("apart") != F.col("component")) & close).select(
         F.greatest("other.id", "doc.id").alias("a"), F.least("other.id", "doc.id").alias("b")).join(led, ["a", "b"], "left_anti")
     more = written(_confirmed(rest, texts), "more-links")
     if more.take(1):

@@ -98,3 +98,27 @@ def test_tables_find_pairs_at_the_threshold():
         same = one == two
         hits += same[0].any() and same[1].any()
     assert hits >= 975  # these sets share 250 of 350, which is less than 0.75
+
+
+def test_large_group_of_barely_dissimilar_copies(spark):
+    # Each copy changes so many words that about half of the copies are linked with no other one.
+    chance = random.Random(8)
+    text = [f"w{k}" for k in range(220)]
+    docs = []
+    for k in range(160):
+        copy = list(text)
+        for place in chance.sample(range(len(copy)), chance.randrange(2, 8)):
+            copy[place] = f"x{chance.randrange(4)}-{place}"
+        docs.append((k, " ".join(copy)))
+    expected = brute_force(docs)
+    assert 5 < len({group for _, group in expected.values()}) < 160
+    assert found(spark, docs) == expected
+
+
+def test_parity_never_exceeds_the_difference():
+    chance = np.random.default_rng(3)
+    for size in (3, 300, 9000):
+        a = np.unique(chance.integers(0, 1 << 62, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 5 :], chance.integers(0, 1 << 62, size // 9, dtype=np.uint64)]))
+        differ = sum(int(x).bit_count() for x in (near_dedup.parity(a) ^ near_dedup.parity(b)).view(np.uint64))
+        assert 0 <= differ <= len(np.setxor1d(a, b))
