@@ -38,11 +38,11 @@ def folded(texts: list[str], digits: bool) -> tuple[np.ndarray, np.ndarray, np.n
     return code[kept], number, kept - (np.cumsum(lengths) - lengths)[number]
 
 
-def groups(texts: list[str], most: int = 128) -> Iterator[tuple[int, list[str]]]:
-    """(first position, texts) of consecutive groups of at most ``most`` texts and about GROUP_CHARS characters."""
+def groups(texts: list[str], most: int = 128, chars: int = GROUP_CHARS) -> Iterator[tuple[int, list[str]]]:
+    """(first position, texts) of consecutive groups of at most ``most`` texts and about so many characters."""
     start = size = 0
     for k, text in enumerate(texts):
-        if k > start and (size + len(text) > GROUP_CHARS or k - start == most):
+        if k > start and (size + len(text) > chars or k - start == most):
             yield start, texts[start:k]
             start, size = k, 0
         size += len(text)

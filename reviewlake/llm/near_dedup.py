@@ -35,6 +35,8 @@ SIMILARITY = 75
 BAND_ROWS, BANDS = 2, 9
 #: Words of 64 bits that show which of as many parts of a set hold an odd number of shingles.
 PARITY_WORDS = 32
+#: Characters whose shingles are made at a time, about; each takes some 60 bytes of a worker's memory.
+GROUP_CHARS = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -76,7 +78,7 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
 
     A text of fewer words gives one shingle of them all; without words the set is empty.
     """
-    for _, some in groups(texts):
+    for _, some in groups(texts, chars=GROUP_CHARS):
         yield from _shingle_sets(some)
 
 
