@@ -54,3 +54,23 @@ def staged(spark, business=(), users=(), review=(), tips=()) -> Staged:
 
 def star(spark, **tables) -> Star:
     return Star(staged(spark, **tables), TableStore(spark, "test_star"))
+
+
+def most_rows_sent(df) -> int:
+    """Most rows that one shuffle of the plan writes, after running it."""
+    df.collect()
+    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if name == "ShuffleExchangeExec":
+                most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+            children = node.children()
+            nodes += [children.apply(n) for n in range(children.size())]
+    assert most, "no shuffle was found"
+    return most

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from helpers import job, rows
+from helpers import job, most_rows_sent, rows
 from reviewlake.operators.keys import surrogate_key
 from reviewlake.plans import graph as g
 
@@ -82,6 +82,17 @@ def test_friend_suggestions_small(spark):
     assert ("a", 1, "e", 1) in got and all(r[2] != "d" for r in got if r[0] == "a")
 
 
+def test_pairs_of_user_and_liked_outlet_are_not_sent(spark):
+    """400 users are linked to one who likes 300 outlets."""
+    edges = spark.createDataFrame([(f"u{n}", "hub") for n in range(400)] + [("hub", "u0")], "src string, dst string")
+    reviews = spark.createDataFrame([("hub", f"r{n}", f"b{n}", 5.0) for n in range(300)],
+                                    "user_id string, review_id string, business_id string, stars double")
+    categories = spark.createDataFrame([(f"b{n}", "Breweries") for n in range(300)], "business_id string, category string")
+    found = g.friends_liking_all_users(edges, reviews, categories)
+    assert set(rows(found)) == {(f"u{a}", f"b{b}", 1) for a in range(400) for b in range(300)}
+    assert most_rows_sent(found) < 10_000
+
+
 @pytest.mark.parametrize("slices", [1, 3, 8])
 def test_surrogate_key_is_dense_and_stable(spark, slices):
     names = [f"n{i:03d}" for i in range(97)][::-1] + ["Z", "a", "é"]
