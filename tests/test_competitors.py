@@ -6,7 +6,7 @@ import math
 import random
 
 import pytest
-from helpers import staged
+from helpers import most_rows_sent, staged
 
 from reviewlake.plans.competitors import EARTH_KM, nearest_competitors
 from reviewlake.plans.graph import category_edges
@@ -64,3 +64,12 @@ def test_unknown_positions_take_no_part(spark):
     rows = [outlet(1, "a", 0.0, 0.0), outlet(2, "b", None, 1.0), outlet(3, "c", 91.0, 1.0), outlet(4, "d", 1.0, float("nan")), outlet(5, "e", 1.0, 1.0)]
     business = staged(spark, business=rows).business
     assert nearest_competitors(business, category_edges(business)).collect() == []
+
+
+def test_only_pairs_within_reach_are_sent(spark):
+    """Each outlet of a town has dozens of neighbours in the cubes around it, but only a few that can be closest."""
+    chance = random.Random(2)
+    rows = [outlet(n, f"brand {n}", 40 + chance.random() / 9, -75 + chance.random() / 9) for n in range(1500)]
+    business = staged(spark, business=rows).business
+    found = nearest_competitors(business, category_edges(business))
+    assert most_rows_sent(found) <= 18 * len(rows)  # one row per outlet and size of cube
