@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import name_contains, split_list
@@ -180,22 +180,65 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
         F.sum("m").cast("long").alias("mutual"))
 
 
-def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+#: A user with more two-hop paths through them than this is a hub.
+HUB_PATHS = 1_000_000
+
+
+def friend_suggestions(edges: DataFrame, k: int = 10, hub_paths: int = HUB_PATHS) -> DataFrame:
     """People you may know: users two FRIENDS hops away (u -> v -> w), not yet linked to u in either
-    direction, ranked by the number of distinct middle users v."""
-    first = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("v"))
+    direction, ranked by the number of distinct middle users v.
+
+    Paths are followed one by one only through users who aren't hubs. Hubs have as many paths as listings of them times
+    users they list. But all who list the same hubs share one ranking of the users that these hubs list. Of it, a user
+    needs the first ``k`` that are neither linked nor the user: at most ``k`` + 1 + the user's links from the top.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    listing = edges.groupBy(F.col("src").alias("hub")).agg(F.count(F.lit(1)).alias("_out"))
+    listed = edges.groupBy(F.col("dst").alias("hub")).agg(F.count(F.lit(1)).alias("_in"))
+    hubs = listing.join(listed, "hub").where(F.col("_out") * F.col("_in") > hub_paths).select("hub").checkpoint()
+    to_hubs = edges.join(hubs, edges["dst"] == hubs["hub"], "left_semi")
+    from_hubs = edges.join(hubs, edges["src"] == hubs["hub"], "left_semi")
+    hubs_of = to_hubs.groupBy(F.col("src").alias("user_id")).agg(F.sort_array(F.collect_set("dst")).alias("hubs"))
+    linked = both_directions(edges, distinct=False).select(F.col("a").alias("user_id"), F.col("b").alias("other_id"))
+
+    # Each path through another user also carries how many of the user's hubs list its end.
+    listed_by = from_hubs.groupBy(F.col("dst").alias("other_id")).agg(F.collect_set("src").alias("listed_by"))
+    first = edges.join(hubs, edges["dst"] == hubs["hub"], "left_anti").select(F.col("src").alias("user_id"), F.col("dst").alias("v"))
     second = edges.select(F.col("src").alias("v"), F.col("dst").alias("other_id"))
-    # A much-listed or much-listing middle user v is split over several tasks.
-    paths = join_salting_hot_keys(first, second, "v", "user_id", "other_id").where(
-        F.col("user_id") != F.col("other_id"))
+    paths = first.join(hubs_of, "user_id", "left").join(second.join(listed_by, "other_id", "left"), "v")
+    by_hubs = F.when(F.col("hubs").isNotNull() & F.col("listed_by").isNotNull(),
+                     F.size(F.array_intersect("hubs", "listed_by"))).otherwise(0).cast("long")
+    no, yes = F.lit(0).cast("long"), F.lit(1).cast("long")
+    rows = paths.select("user_id", "other_id", yes.alias("paths"), by_hubs.alias("by_hubs"), no.alias("linked"))
+    rows = rows.unionByName(_from_shared_rankings(hubs_of, from_hubs, linked, k).select(
+        "user_id", "other_id", no.alias("paths"), "by_hubs", no.alias("linked")))
+    rows = rows.unionByName(linked.select("*", no.alias("paths"), no.alias("by_hubs"), yes.alias("linked")))
     # Edges are distinct, so each (user, v, other) path is counted once.
-    via = paths.groupBy("user_id", "other_id").agg(F.count(F.lit(1)).alias("via"))
-    linked = both_directions(edges, distinct=False).select(F.col("a").alias("user_id"), F.col("b").alias("other_id"))
-    candidates = via.join(linked, ["user_id", "other_id"], "left_anti")
-    ranked = top_k_per_group(candidates, ["user_id"], [F.desc("via"), F.asc("other_id")], k)
+    via = rows.where(F.col("user_id") != F.col("other_id")).groupBy("user_id", "other_id").agg(
+        (F.sum("paths") + F.max("by_hubs")).alias("via"), F.max("linked").alias("linked"))
+    ranked = top_k_per_group(via.where("linked = 0"), ["user_id"], [F.desc("via"), F.asc("other_id")], k)
     return ranked.select("user_id", "rank", "other_id", "via")
 
 
+def _from_shared_rankings(hubs_of: DataFrame, from_hubs: DataFrame, linked: DataFrame, k: int) -> DataFrame:
+    """(user_id, other_id, by_hubs): the users most often listed by a user's hubs, as many as the user may need.
+
+    How many that is, is rounded up to a power of two, so that users share the beginnings of rankings too.
+    """
+    links = linked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_links"))
+    need = F.pow(F.lit(2.0), F.length(F.bin(F.col("_links") + k + 1))).cast("long")
+    users = hubs_of.join(links, "user_id").select("user_id", "hubs", need.alias("need"))
+    # A set of hubs is named after the first user who lists just these.
+    sets = users.groupBy("hubs").agg(F.min("user_id").alias("set"), F.max("need").alias("most"))
+    listed = sets.select("set", "most", F.explode("hubs").alias("src")).join(from_hubs, "src").repartition("set").groupBy(
+        "set", F.col("dst").alias("other_id")).agg(F.count(F.lit(1)).alias("by_hubs"), F.max("most").alias("most"))
+    order = Window.partitionBy("set").orderBy(F.desc("by_hubs"), F.asc("other_id"))
+    rankings = listed.withColumn("place", F.row_number().over(order)).where("place <= most").drop("most")
+    members = users.join(sets.select("hubs", "set"), "hubs").select("user_id", "set", "need")
+    beginnings = members.select("set", "need").distinct().join(rankings, "set").where("place <= need")
+    return members.join(beginnings, ["set", "need"]).select("user_id", "other_id", "by_hubs")
+
+
 def friend_components(users: DataFrame, edges: DataFrame) -> DataFrame:
     """Each user's connected group (undirected FRIENDS): the smallest user id in it, and its size."""
     labels = connected_components(users.select(F.col("user_id").alias("id")), edges, vertex="id")

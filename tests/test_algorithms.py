@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict, deque
+import random
+from collections import Counter, defaultdict, deque
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,34 @@ def test_friend_suggestions_small(spark):
     assert ("a", 1, "e", 1) in got and all(r[2] != "d" for r in got if r[0] == "a")
 
 
+@pytest.mark.parametrize("hub_paths", [0, 60, 10**6])
+def test_friend_suggestions_with_hubs(spark, hub_paths):
+    """The same suggestions whether all, some or no users count as hubs."""
+    chance = random.Random(4)
+    edges = {(f"u{a}", f"u{b}") for a in range(70) for b in (chance.randrange(70), chance.randrange(6), chance.randrange(6))}
+    edges |= {(f"u{hub}", f"u{b}") for hub in range(6) for b in chance.sample(range(70), 25)}
+    after = {}
+    for a, b in edges:
+        after.setdefault(a, set()).add(b)
+    expected = set()
+    for u, friends in after.items():
+        via = Counter(w for v in friends for w in after.get(v, ()) if w != u and w not in friends and u not in after.get(w, ()))
+        best = sorted(via.items(), key=lambda x: (-x[1], x[0]))[:4]
+        expected |= {(u, rank, w, n) for rank, (w, n) in enumerate(best, 1)}
+    found = rows(g.friend_suggestions(spark.createDataFrame(list(edges), "src string, dst string"), 4, hub_paths))
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_paths_through_a_hub_are_not_followed_one_by_one(spark):
+    """500 users list a hub that lists 500 others: 250,000 paths, but only a few users to rank."""
+    edges = spark.createDataFrame([*((f"a{n}", "hub") for n in range(500)), *(("hub", f"b{n:03}") for n in range(500))],
+                                  "src string, dst string")
+    found = g.friend_suggestions(edges, 2, hub_paths=1000)
+    assert found.count() == 1000
+    assert set(found.select("rank", "other_id", "via").distinct().collect()) == {(1, "b000", 1), (2, "b001", 1)}
+    assert most_rows_sent(found) < 20_000
+
+
 def test_pairs_of_user_and_liked_outlet_are_not_sent(spark):
     """400 users are linked to one who likes 300 outlets."""
     edges = spark.createDataFrame([(f"u{n}", "hub") for n in range(400)] + [("hub", "u0")], "src string, dst string")
