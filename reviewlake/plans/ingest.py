@@ -57,15 +57,18 @@ def upsert_from_dump(staged: DataFrame, parsed: DataFrame, kind: str, key: str)
     dump has the key, else the staged row.
 
     The winner is picked among the dump's rows and among the few staged rows that share a key.
-    All other staged rows are only tested for a newer version, by hash, and never sorted.
+    All other staged rows are only tested for a newer version, by hash, and never sorted. Both steps
+    read the same rows, those with a key, so Spark sends these whole rows only once.
     """
     columns = KIND_COLUMNS[kind]
     row = F.struct(*columns).alias("_row")
     delivered = parsed.where(kind_test(kind)).select("rec.*", "file", "line_no")
     newest = delivered.groupBy(key).agg(F.max_by(row, F.struct("file", "line_no")).alias("_row"))
     repeated = staged.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-    copies = staged.join(repeated.hint("shuffle_hash"), key, "left_semi").join(newest.select(key), key, "left_anti")
+    keyed = staged.select(*columns).where(F.col(key).isNotNull())
+    copies = keyed.join(repeated.hint("shuffle_hash"), key, "left_semi").join(newest.select(key), key, "left_anti")
     one_copy = copies.groupBy(key).agg(F.min(row).alias("_row"))
     settled = newest.select(key).unionByName(repeated)
-    rest = staged.join(settled.hint("shuffle_hash"), key, "left_anti").select(*columns)
+    rest = keyed.join(settled.hint("shuffle_hash"), key, "left_anti").select(*columns).unionByName(
+        staged.select(*columns).where(F.col(key).isNull()))
     return rest.unionByName(newest.unionByName(one_copy).select("_row.*"))

@@ -56,10 +56,10 @@ def star(spark, **tables) -> Star:
     return Star(staged(spark, **tables), TableStore(spark, "test_star"))
 
 
-def most_rows_sent(df) -> int:
-    """Most rows that one shuffle of the plan writes, after running it."""
+def rows_sent(df) -> list[int]:
+    """Rows that each shuffle of the plan writes, after running it."""
     df.collect()
-    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    sent, nodes = [], [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         name = node.getClass().getSimpleName()
@@ -69,8 +69,12 @@ def most_rows_sent(df) -> int:
             nodes.append(node.plan())
         else:
             if name == "ShuffleExchangeExec":
-                most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+                sent.append(node.metrics().apply("shuffleRecordsWritten").value())
             children = node.children()
             nodes += [children.apply(n) for n in range(children.size())]
-    assert most, "no shuffle was found"
-    return most
+    assert sent, "no shuffle was found"
+    return sent
+
+
+def most_rows_sent(df) -> int:
+    return max(rows_sent(df))

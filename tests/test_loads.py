@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
-from helpers import as_multiset, rows, staged
+from helpers import as_multiset, rows, rows_sent, staged
 
 from reviewlake import jobs
 from reviewlake.plans import quality
 from reviewlake.plans.dump_profile import field_profile, written_types
+from reviewlake.plans.ingest import upsert_from_dump
 from reviewlake.plans.warehouse import STAR_TABLES
 from reviewlake.sources.dump import parse_lines
 from reviewlake.sources.tables import TableStore
@@ -49,6 +50,17 @@ def test_screened_tables_hold_all_rows(spark):
     assert as_multiset(rows(stored.drop("broken_rules", "accepted"))) == as_multiset(rows(jobs.load_staged(spark, data_dir("odd")).review))
 
 
+def test_merge_sends_whole_rows_once(spark):
+    """Besides whole rows, only keys are sent, to find repeated ones. Rows without a key stay as they are."""
+    users = staged(spark, users=[{"user_id": f"u{n}", "name": "old"} for n in range(300)]
+                   + [{"user_id": "u1", "name": "copy"}, {"user_id": None, "name": "x"}, {"user_id": None, "name": "x"}]).users
+    line = '{"user_id":"u2","name":"new","review_count":1,"yelping_since":"2020-01-01 00:00:00","friends":"None"}'
+    merged = upsert_from_dump(users, parse_lines(spark.createDataFrame([("f", 1, line)], "file string, line_no long, line string")), "users", "user_id")
+    found = as_multiset((r["user_id"], r["name"]) for r in merged.collect())
+    assert found == as_multiset([(None, "x")] * 2 + [(f"u{n}", {1: "copy", 2: "new"}.get(n, "old")) for n in range(300)])
+    assert sum(n >= 300 for n in rows_sent(merged)) == 2
+
+
 class Stopped(Exception):
     pass
 
