@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.skew import join_hot_keys_apart
@@ -122,22 +122,37 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     Scaled to mean 1, these weights solve the same equations with the weight of vertices without outgoing edges
     shared out among all (as in PageRank), so that share need not be summed in each round.
 
-    Each round adds ``change``, the part that came over one more edge. What later rounds add comes from it in the
-    same way as weights come from 1. So once no change is above ``tolerance``, no weight lacks more than that share of
-    its exact value. Edges are dealt out by source once; a round then shuffles one partial sum per task and vertex.
+    Vertices pass on what they gained since they last did so. What is ``pending`` adds to later weights in the same way as
+    weights come from 1. So once nothing above ``tolerance`` is pending, no weight lacks more than that share of its exact
+    value, and until then only vertices with more than that pending pass it on. Most are done after a few rounds, while
+    small closed groups go on. Vertices are numbered, as ids may be long, and edges are dealt out by source once, with a
+    row that carries each vertex's own sums to the next round. A round shuffles one partial sum per task and vertex reached.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    degrees = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("part"))
+    ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+    numbers = ends.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    sources = edges.join(numbers.withColumnRenamed("id", "src"), "src").select(F.col("number").alias("src"), "dst")
+    links = join_hot_keys_apart(sources, numbers, "dst", "id", count_from=edges.select("dst")).select(
+        "src", F.col("number").alias("dst"), F.lit(False).alias("own"))
+    own = numbers.select(F.col("number").alias("src"), F.col("number").alias("dst"), F.lit(True).alias("own"))
+    part = F.lit(damping) / F.count_if(~F.col("own")).over(Window.partitionBy("src"))
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = edges.join(degrees, "src").repartition(slices, "src").sortWithinPartitions("src").checkpoint()
-    state = shares.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("gained"), F.sum("part").alias("change"))
+    shares = links.union(own).repartition(slices, "src").withColumn("part", F.when(~F.col("own"), part)).persist()
+    state = shares.where("not own").groupBy(F.col("dst").alias("at")).agg(F.sum("part").alias("pending")).select(
+        "at", F.col("pending").alias("gained"), "pending")
+    passes = F.col("pending") > tolerance
     while True:
         for _ in range(ROUNDS_PER_STEP):
-            known = shares.join(state, shares["src"] == state["id"], "left")
-            gained = F.col("part") * (1 + F.coalesce("gained", F.lit(0.0)))
-            change = F.col("part") * F.coalesce("change", F.lit(0.0))
-            state = known.groupBy(F.col("dst").alias("id")).agg(F.sum(gained).alias("gained"), F.sum(change).alias("change"))
+            known = shares.join(state, shares["src"] == state["at"]).where(F.col("own") | passes)
+            came = F.coalesce(F.sum(F.col("part") * F.col("pending")), F.lit(0.0))
+            # Only a vertex's own row has these two.
+            before = F.coalesce(F.max(F.when(F.col("own"), F.col("gained"))), F.lit(0.0))
+            kept = F.coalesce(F.max(F.when(F.col("own") & ~passes, F.col("pending"))), F.lit(0.0))
+            state = known.groupBy(F.col("dst").alias("at")).agg(
+                came.alias("came"), before.alias("before"), kept.alias("kept")).select(
+                "at", (F.col("before") + F.col("came")).alias("gained"), (F.col("kept") + F.col("came")).alias("pending"))
         state = state.checkpoint()
-        if (state.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
-            return state.select("id", (1 + F.col("gained")).alias("weight"))
+        if (state.agg(F.max("pending")).first()[0] or 0.0) <= tolerance:
+            shares.unpersist()
+            return state.join(numbers, state["at"] == numbers["number"]).select("id", (1 + F.col("gained")).alias("weight"))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -48,3 +53,29 @@ def test_dirty_users(spark):
 def test_without_friendships(spark):
     users = staged(spark, users=[{"user_id": "a"}, {"user_id": "b", "friends": "None"}]).users
     assert [r["influence"] for r in user_influence(users, friend_edges(users)).collect()] == [1.0, 1.0]
+
+
+SHUFFLED = """
+import random, sys
+from pyspark.sql import SparkSession
+from reviewlake.operators.graph import influence
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", sys.argv[1] + "/checkpoints")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.dir", "file://" + sys.argv[1]).getOrCreate())
+chance = random.Random(2)
+edges = {(f"u{k}", f"u{chance.randrange(3000)}") for k in range(3000) for _ in range(8)} | {("a", "b"), ("b", "a")}
+influence(spark.createDataFrame(sorted(edges), "src string, dst string")).collect()
+spark.stop()
+"""
+
+
+def test_few_rounds_send_all_edges(scratch_dir):
+    # A pair that lists only each other needs many more rounds than the others, who should send no friends' sums in those.
+    repo = str(Path(__file__).parents[1])
+    path = os.pathsep.join([repo, os.environ.get("PYTHONPATH", "")])
+    subprocess.run([sys.executable, "-c", SHUFFLED, scratch_dir], check=True, env=os.environ | {"PYTHONPATH": path})
+    logs = [f for f in Path(scratch_dir).rglob("*") if f.is_file() and "checkpoints" not in f.parts]
+    ends = [json.loads(line) for f in logs for line in f.read_text(errors="replace").splitlines() if "SparkListenerTaskEnd" in line]
+    sent = sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for e in ends)
+    assert 0 < sent < 8e6
