@@ -33,6 +33,36 @@ def test_pieces_give_the_library_s_ids(name, remembered, monkeypatch):
         assert [np.frombuffer(f, "<u4").tolist() for f in found] == [library_ids(name, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_letter_and_mark_gives_the_library_s_ids(name):
+    letters = [f"a{c}b {c}" for c in map(chr, range(0x110000)) if c.isalpha()]
+    around = [f"ab{c} x{c}, y{c}\n{c}z.{c} \n{c}" for c in map(chr, range(0x3100))]
+    encoder = tokens.PieceEncoder(tokens.tokenizer_json(name))
+    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    expected = [e.ids for e in t.encode_batch(letters + around, add_special_tokens=False)]
+    assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(letters + around)] == expected
+
+
+def test_words_of_letters_skip_the_library_s_slow_steps():
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, pieces, **options):
+            self.seen += pieces
+            return self.tokenizer.encode_batch_fast(pieces, **options)
+
+    encoder = tokens.PieceEncoder(tokens.tokenizer_json("word_bpe_49k.json"))
+    encoder._tokenizer = watched = Watched(encoder._tokenizer)
+    text = "Many words, größer мир than\nthe rest. It's 12"
+    (found,) = encoder.encode([text])
+    assert np.frombuffer(found, "<u4").tolist() == library_ids("word_bpe_49k.json", text)
+    assert sorted(watched.seen) == ["\n", " 12", " It's", ",", "."]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=3000))
 def test_word_coding_round_trip(values):
