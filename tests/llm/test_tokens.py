@@ -63,6 +63,26 @@ def test_words_of_letters_skip_the_library_s_slow_steps():
     assert sorted(watched.seen) == ["\n", " 12", " It's", ",", "."]
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, key, default=None):
+            self.looked_up += 1
+            return super().get(key, default)
+
+        def __getitem__(self, key):
+            self.looked_up += 1
+            return super().__getitem__(key)
+
+    encoder = tokens.PieceEncoder(tokens.tokenizer_json("byte_bpe_50k.json"))
+    encoder._recent = known = Counted()
+    texts = ["one two " * 5000, "two one " * 5000]
+    found = [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(texts)]
+    assert found == [library_ids("byte_bpe_50k.json", t) for t in texts]
+    assert 0 < known.looked_up < 20
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=3000))
 def test_word_coding_round_trip(values):
